@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portpulse.sources.tables import read_table as _read
+
+from portpulse.operators import availability as av
+from portpulse.operators import episodes as ep
 from portpulse.operators import intervals as iv
-from portpulse.sources.tables import read_table
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "probe_log")
+    return _read(spark, root, "probe_log")
 
 
 def transition_time_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -50,3 +53,88 @@ def pair_successors(spark: SparkSession, root: str) -> DataFrame:
 def next_observation_time(spark: SparkSession, root: str) -> DataFrame:
     """Each observation's next later observation time in its series."""
     return iv.next_observation_time(_log(spark, root))
+
+
+def availability_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Share of observed time each endpoint stayed open."""
+    return av.availability_ratio(_log(spark, root))
+
+
+def daily_availability(spark: SparkSession, root: str) -> DataFrame:
+    """Open, closed and changing seconds per endpoint and day."""
+    return av.daily_availability(_log(spark, root))
+
+
+def transition_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Per endpoint, type counts and the chances of failing and recovering."""
+    return av.transition_matrix(_log(spark, root))
+
+
+def flapping_top_k(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 endpoints that change state most often."""
+    return av.flapping_top_k(_log(spark, root), k=20)
+
+
+def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 90th and 99th percentile interval length per type."""
+    return av.duration_quantiles(_log(spark, root), (0.5, 0.9, 0.99))
+
+
+def approx_distinct_series_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and estimated distinct endpoints per day."""
+    return av.distinct_series_per_day(_log(spark, root))
+
+
+def hourly_open_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Open share per endpoint and hour of day."""
+    return av.hourly_open_profile(_log(spark, root))
+
+
+def service_availability(spark: SparkSession, root: str) -> DataFrame:
+    """Open share of probes per well-known service."""
+    return av.service_availability(_log(spark, root), _read(spark, root, "port_list"))
+
+
+def outage_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Each stretch during which an endpoint stayed down."""
+    return ep.outage_episodes(_log(spark, root))
+
+
+def mtbf_mttr(spark: SparkSession, root: str) -> DataFrame:
+    """Mean time to repair and between failures per endpoint."""
+    return ep.mtbf_mttr(_log(spark, root))
+
+
+def long_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Observation gaps of more than six hours per endpoint."""
+    return ep.long_gaps(_log(spark, root), min_gap_s=21600)
+
+
+def current_status(spark: SparkSession, root: str) -> DataFrame:
+    """Latest known state of every endpoint."""
+    return ep.current_status(_log(spark, root))
+
+
+def stale_series(spark: SparkSession, root: str) -> DataFrame:
+    """Endpoints silent for more than a day before the newest observation."""
+    return ep.stale_series(_log(spark, root), silent_s=86400)
+
+
+def newly_opened_ports(spark: SparkSession, root: str) -> DataFrame:
+    """Ports closed from the start that answered later."""
+    return ep.newly_opened_ports(_log(spark, root))
+
+
+def host_freeze_instants(spark: SparkSession, root: str) -> DataFrame:
+    """Moments when a device stopped answering on all its probed ports."""
+    return ep.host_freeze_instants(_log(spark, root), min_ports=2)
+
+
+def label_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every label each host has carried, and when."""
+    return ep.label_history(_log(spark, root))
+
+
+def host_history(spark: SparkSession, root: str) -> DataFrame:
+    """All observations of the core gateway, for spot checks."""
+    return ep.host_history(_log(spark, root), "gw-core.campus.example")
