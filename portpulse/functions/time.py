@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
 # Julian-day arithmetic of the stored reports: the day number of the Unix
 # epoch in milliseconds (2440587.5 days) and the milliseconds in a day.
 JULIAN_EPOCH_MS = 210866760000000
@@ -28,14 +26,33 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_micros(t) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a wall-clock time.
+
+    Built from the value's own date and time fields, so the session time
+    zone never enters: naive times are subtracted as wall clock, also across
+    daylight-saving changes.
+    """
+    t = _col(t)
+    minutes = (F.unix_date(F.to_date(t)).cast("long") * 1440
+               + F.hour(t).cast("long") * 60 + F.minute(t).cast("long"))
+    return minutes * 60000000 + (F.extract(F.lit("SECOND"), t) * 1000000).cast("long")
+
+
 def epoch_millis(t) -> Column:
-    """Milliseconds from 1970-01-01 00:00:00 to a wall-clock time."""
-    return F.timestamp_diff("MILLISECOND", EPOCH, _col(t))
+    """Milliseconds from 1970-01-01 00:00:00 to a wall-clock time (floor)."""
+    return F.floor(wall_micros(t) / F.lit(1000)).cast("long")
+
+
+def micros_between(start, end) -> Column:
+    """Wall-clock microseconds from ``start`` to ``end``."""
+    return wall_micros(end) - wall_micros(start)
 
 
 def duration_exact(start, end) -> Column:
-    """Whole seconds from ``start`` to ``end``."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    """Whole seconds from ``start`` to ``end``, truncated toward zero."""
+    d = micros_between(start, end)
+    return ((d - d % F.lit(1000000)) / F.lit(1000000)).cast("long")
 
 
 def julian_day(t) -> Column:

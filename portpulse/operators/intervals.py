@@ -18,12 +18,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from portpulse.functions.states import transition_type
-from portpulse.functions.time import duration
-from portpulse.operators.sequence import scan_series
+from portpulse.functions.time import duration, wall_micros
+from portpulse.operators.sequence import scan_series, time_bucket
 
 SERIES = ("host", "port")
 TIME = "observed_at"
@@ -140,17 +140,42 @@ def interval_totals(log: DataFrame, duration_mode: str = "exact", keys: Sequence
     (julian mode) is preserved because all those intervals share one
     duration.  A null label is a group of its own; types that never occur get
     no row.
+
+    Plan: one aggregation (combined map-side), then one exchange on
+    (series, hour bucket).  Inside it, windows give every group its
+    instant's open/closed counts and the nearest later instant of the bucket
+    (a growing range frame over descending time, linear per bucket).  The
+    last instant of a bucket takes the first instant of the series' next
+    non-empty bucket from a per-bucket summary.
     """
-    links = linked_instants(log, keys, time)
-    starts = log.groupBy(*keys, time, label, "is_open").agg(F.count(F.lit(1)).alias("n"))
+    keys = list(keys)
+    bucket, neg_us = "_bucket", "_neg_us"
+    groups = (log.groupBy(*keys, time, label, "is_open").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn(bucket, time_bucket(time))
+              .withColumn(neg_us, -wall_micros(time)))
+    in_bucket = Window.partitionBy(*keys, bucket)
+    groups = groups.withColumn("_rn", F.row_number().over(in_bucket.orderBy(time)))
+    at_instant = Window.partitionBy(*keys, bucket, time)
+    open_n = F.sum(F.when(F.col("is_open"), F.col("n")).otherwise(F.lit(0))).over(at_instant)
+    closed_n = F.sum(F.when(F.col("is_open"), F.lit(0)).otherwise(F.col("n"))).over(at_instant)
+    groups = groups.withColumn("_here", F.struct(F.col(time).alias("t"), open_n.alias("o"),
+                                                 closed_n.alias("c")))
+    later = in_bucket.orderBy(neg_us).rangeBetween(Window.unboundedPreceding, -1)
+    groups = groups.withColumn("_next_in", F.last("_here").over(later))
+    summary = (groups.where(F.col("_rn") == 1)
+               .select(*keys, bucket, F.lead("_here").over(
+                   Window.partitionBy(*keys).orderBy(bucket)).alias("_next_bucket")))
+    joined = groups.join(summary, [*keys, bucket], "left")
+    nxt = F.coalesce(F.col("_next_in"), F.col("_next_bucket"))
+    joined = (joined.select(*keys, label, "is_open", "n", time, nxt.alias("_next"))
+              .where(F.col("_next").isNotNull()))
     parts = F.array(
         F.struct(transition_type(F.col("is_open"), F.lit(True)).alias("interval_type"),
-                 (F.col("n") * F.col("next_n_open")).alias("pairs")),
+                 (F.col("n") * F.col("_next.o")).alias("pairs")),
         F.struct(transition_type(F.col("is_open"), F.lit(False)).alias("interval_type"),
-                 (F.col("n") * F.col("next_n_closed")).alias("pairs")))
-    weighted = (starts.join(links, [*keys, time])
-                .select(*keys, label, duration(time, f"next_{time}", duration_mode).alias("secs"),
-                        F.inline(parts))
+                 (F.col("n") * F.col("_next.c")).alias("pairs")))
+    weighted = (joined.select(*keys, label, duration(time, F.col("_next.t"), duration_mode).alias("secs"),
+                              F.inline(parts))
                 .where(F.col("pairs") > 0))
     return (weighted.groupBy(*keys, label, "interval_type")
             .agg(F.sum(F.col("pairs") * F.col("secs")).alias("total_s"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portpulse.functions.states import is_open_from_code, status_from_code, valid_port
-from portpulse.functions.time import run_timestamp, run_timestamp_text
+from portpulse.functions.time import micros_between, run_timestamp, run_timestamp_text
 
 RUN = ("set_id", "run_at")
 
@@ -64,7 +64,7 @@ def scan_elapsed(results: DataFrame) -> DataFrame:
     g = results.groupBy(*RUN, "host").agg(
         F.min("started_at").alias("_start"), F.max("finished_at").alias("_end"))
     return g.select(*RUN, "host",
-                    F.timestamp_diff("MICROSECOND", F.col("_start"), F.col("_end")).alias("elapsed_us"))
+                    micros_between("_start", "_end").alias("elapsed_us"))
 
 
 def slowest_hosts(results: DataFrame, k: int = 10) -> DataFrame:
@@ -125,7 +125,7 @@ def probe_latency_quantiles(results: DataFrame, quantiles=(0.5, 0.95),
     memory than any other; the rank error is at most count / accuracy.
     """
     r = dedupe_results(results)
-    lat = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("finished_at"))
+    lat = micros_between("started_at", "finished_at")
     ok = r.where(F.col("started_at").isNotNull() & F.col("finished_at").isNotNull()
                  & (F.col("finished_at") >= F.col("started_at")))
     g = ok.groupBy("set_id").agg(

@@ -68,32 +68,36 @@ def scan_series(df: DataFrame, keys: Sequence[str], order: str, *,
       inclusive).  Sums of nothing are 0; max/min of nothing are null.
     * ``bucket``: a column, monotonic in ``order``, that cuts a series into
       ordered pieces; defaults to the hour of a timestamp ``order``.
+
+    Plan: one exchange on (keys, bucket) feeds a sorted window.  The first
+    and last rows of every bucket, read off that same window, form a
+    summary with one row per non-empty bucket; a window over the summary
+    carries values across bucket edges and is joined back.
     """
     keys = list(keys)
     nexts = list(dict.fromkeys([order, *lead])) if lead else []
     prevs = list(dict.fromkeys([order, *lag])) if lag else []
     x = df.withColumn(_BUCKET, bucket if bucket is not None else time_bucket(order))
     w = Window.partitionBy(*keys, _BUCKET).orderBy(order)
-    within = []
-    for c in nexts:
-        within.append(F.lead(c).over(w).alias(f"_in_next_{c}"))
-    for c in prevs:
-        within.append(F.lag(c).over(w).alias(f"_in_prev_{c}"))
+    within = [F.lead(order).over(w).alias("_in_next"), F.lag(order).over(w).alias("_in_prev")]
+    within += [F.lead(c).over(w).alias(f"_in_next_{c}") for c in nexts if c != order]
+    within += [F.lag(c).over(w).alias(f"_in_prev_{c}") for c in prevs if c != order]
+    upto_row = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before_row = w.rowsBetween(Window.unboundedPreceding, -1)
     for name, kind, col, inclusive in running:
-        frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
-        within.append(_RUNNING[kind](col).over(frame).alias(f"_in_run_{name}"))
+        within.append(_RUNNING[kind](col).over(upto_row).alias(f"_in_inc_{name}"))
+        if not inclusive:
+            within.append(_RUNNING[kind](col).over(before_row).alias(f"_in_exc_{name}"))
     x = x.select("*", *within)
 
-    # One row per non-empty (series, bucket): its first and last rows and the
-    # bucket totals of the running aggregates.
-    edge_aggs = []
-    if nexts:
-        edge_aggs.append(F.min_by(F.struct(*nexts), order).alias("_first"))
-    if prevs:
-        edge_aggs.append(F.max_by(F.struct(*prevs), order).alias("_last"))
-    for name, kind, col, _ in running:
-        edge_aggs.append(_RUNNING[kind](col).alias(f"_tot_{name}"))
-    edges = x.groupBy(*keys, _BUCKET).agg(*edge_aggs)
+    # Summary: one row per non-empty (series, bucket) with its first row
+    # (for lead), its last row (for lag) and its running totals.
+    firsts = x.where(F.col("_in_prev").isNull()).select(
+        *keys, _BUCKET, *([F.struct(*nexts).alias("_first")] if nexts else []))
+    lasts = x.where(F.col("_in_next").isNull()).select(
+        *keys, _BUCKET, *([F.struct(*prevs).alias("_last")] if prevs else []),
+        *[F.col(f"_in_inc_{name}").alias(f"_tot_{name}") for name, _, _, _ in running])
+    summary = firsts.join(lasts, [*keys, _BUCKET])
     ws = Window.partitionBy(*keys).orderBy(_BUCKET) if keys else Window.orderBy(_BUCKET)
     carried = []
     if nexts:
@@ -103,18 +107,21 @@ def scan_series(df: DataFrame, keys: Sequence[str], order: str, *,
     for name, kind, _, _ in running:
         carried.append(_RUNNING[kind](f"_tot_{name}")
                        .over(ws.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_carry_{name}"))
-    edges = edges.select(*keys, _BUCKET, *carried)
-    x = x.join(edges, [*keys, _BUCKET], "left")
+    summary = summary.select(*keys, _BUCKET, *carried)
+    x = x.join(summary, [*keys, _BUCKET], "left")
 
     out = [F.col(c) for c in df.columns]
     for c in nexts:
-        out.append(F.when(F.col(f"_in_next_{order}").isNull(), F.col("_nb")[c])
-                   .otherwise(F.col(f"_in_next_{c}")).alias(f"next_{c}"))
+        inner = F.col("_in_next") if c == order else F.col(f"_in_next_{c}")
+        out.append(F.when(F.col("_in_next").isNull(), F.col("_nb")[c]).otherwise(inner)
+                   .alias(f"next_{c}"))
     for c in prevs:
-        out.append(F.when(F.col(f"_in_prev_{order}").isNull(), F.col("_pb")[c])
-                   .otherwise(F.col(f"_in_prev_{c}")).alias(f"prev_{c}"))
-    for name, kind, _, _ in running:
-        out.append(_combine(kind, F.col(f"_in_run_{name}"), F.col(f"_carry_{name}")).alias(name))
+        inner = F.col("_in_prev") if c == order else F.col(f"_in_prev_{c}")
+        out.append(F.when(F.col("_in_prev").isNull(), F.col("_pb")[c]).otherwise(inner)
+                   .alias(f"prev_{c}"))
+    for name, kind, _, inclusive in running:
+        within_col = F.col(f"_in_inc_{name}" if inclusive else f"_in_exc_{name}")
+        out.append(_combine(kind, within_col, F.col(f"_carry_{name}")).alias(name))
     return x.select(*out)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portpulse.functions.states import is_open_from_code
+from portpulse.functions.time import duration_exact
 from portpulse.operators.results import dedupe_results
 from portpulse.operators.sequence import dense_positions, number_bucket, scan_series
 
@@ -161,7 +162,7 @@ def clock_back_runs(runs: DataFrame) -> DataFrame:
     scanned = _run_scan(runs).withColumn("prev_max_at", F.col("_pred.run_at"))
     back = scanned.where(F.col("run_at") < F.col("prev_max_at"))
     return back.select("run_id", "set_id", "run_at", "prev_max_at",
-                       F.timestamp_diff("SECOND", F.col("run_at"), F.col("prev_max_at")).alias("back_s"))
+                       duration_exact("run_at", "prev_max_at").alias("back_s"))
 
 
 def run_chain_positions(runs: DataFrame, max_rounds: int = 64) -> DataFrame:
