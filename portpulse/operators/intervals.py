@@ -131,7 +131,7 @@ def instant_transitions(log: DataFrame, keys: Sequence[str] = SERIES,
 
 
 def interval_totals(log: DataFrame, duration_mode: str = "exact", keys: Sequence[str] = SERIES,
-                    time: str = TIME, label: str = "label") -> DataFrame:
+                    time: str = TIME, label: str = "label", weight: str | None = None) -> DataFrame:
     """Seconds per (series, label, interval_type), without building pairs.
 
     Rows are grouped per (series, instant, label, state); each group meets
@@ -139,7 +139,8 @@ def interval_totals(log: DataFrame, duration_mode: str = "exact", keys: Sequence
     rows there) intervals of one shared duration.  Per-interval truncation
     (julian mode) is preserved because all those intervals share one
     duration.  A null label is a group of its own; types that never occur get
-    no row.
+    no row.  ``weight`` names a column holding how many identical rows each
+    input row stands for (pre-counted input); by default every row is one.
 
     Plan: one aggregation (combined map-side), then one exchange on
     (series, hour bucket).  Inside it, windows give every group its
@@ -150,7 +151,8 @@ def interval_totals(log: DataFrame, duration_mode: str = "exact", keys: Sequence
     """
     keys = list(keys)
     bucket, neg_us = "_bucket", "_neg_us"
-    groups = (log.groupBy(*keys, time, label, "is_open").agg(F.count(F.lit(1)).alias("n"))
+    count = F.sum(weight) if weight else F.count(F.lit(1))
+    groups = (log.groupBy(*keys, time, label, "is_open").agg(count.cast("long").alias("n"))
               .withColumn(bucket, time_bucket(time))
               .withColumn(neg_us, -wall_micros(time)))
     in_bucket = Window.partitionBy(*keys, bucket)
