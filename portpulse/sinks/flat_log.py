@@ -51,7 +51,8 @@ def results_to_log_rows(results: DataFrame, after) -> DataFrame:
 def load_flat_log(results: DataFrame, log_path: str, quarantine_path: str) -> DataFrame:
     """Append delivered results to the log at ``log_path``; return the log.
 
-    Each seq is loaded once (copies and earlier loads are skipped).  Rows
+    Each seq is loaded once (copies, earlier loads and earlier rejections
+    are skipped).  Rows
     missing host, port, run time or connect code go to ``quarantine_path``
     with their reasons.  Accepted rows get ids after the log's largest id in
     seq order, is_open = (code = 0) and the run time cut to whole seconds.
@@ -59,8 +60,11 @@ def load_flat_log(results: DataFrame, log_path: str, quarantine_path: str) -> Da
     """
     spark = results.sparkSession
     existing = stored_log(spark, log_path)
+    seen = existing.select(F.col("source_seq").alias("seq"))
+    if path_exists(spark, quarantine_path):
+        seen = seen.unionByName(spark.read.parquet(quarantine_path).select("seq"))
     fresh = (dedupe_results(results)
-             .join(existing.select(F.col("source_seq").alias("seq")), "seq", "left_anti")
+             .join(seen, "seq", "left_anti")
              .withColumn("_reasons", result_rejections(results)).persist())
     try:
         accepted = fresh.where(F.size("_reasons") == 0).drop("_reasons")

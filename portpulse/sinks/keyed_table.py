@@ -1,0 +1,68 @@
+"""A Parquet table updated by keyed upserts, replay-safe per slice.
+
+Rows live in hash partitions of their key.  An upsert combines the delta
+with the current rows of the partitions it touches and rewrites only those
+partitions.  The combined result is staged under the slice id and marked
+complete before it is published, and a ledger records published slices, so
+replaying a slice (a micro-batch retried after a failure) changes nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from portpulse.session import path_exists, write_text_file
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    root: str
+    schema: T.StructType
+    keys: Sequence[str]
+    parts: int = 64
+
+    def path(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}"
+
+    def _stored_schema(self) -> T.StructType:
+        return T.StructType([*self.schema.fields, T.StructField("part", T.IntegerType())])
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Current rows, in the table's column order."""
+        if path_exists(spark, self.path("data")):
+            df = spark.read.schema(self._stored_schema()).parquet(self.path("data"))
+        else:
+            df = spark.createDataFrame([], self._stored_schema())
+        return df.select(*self.schema.fieldNames())
+
+    def upsert(self, delta: DataFrame, slice_id: str,
+               combine: Callable[[DataFrame], DataFrame]) -> bool:
+        """Merge ``delta`` (table columns); ``combine`` maps the union of the
+        touched partitions' rows and the delta to their new rows.  Returns
+        False when the slice was published before."""
+        spark = delta.sparkSession
+        if path_exists(spark, self.path(f"_ledger/{slice_id}")):
+            return False
+        stage = self.path(f"_staging/{slice_id}")
+        if not path_exists(spark, f"{stage}/_COMPLETE"):
+            part = F.pmod(F.xxhash64(*self.keys), F.lit(self.parts)).cast("int")
+            tagged = delta.select(*self.schema.fieldNames()).withColumn("part", part)
+            touched = tagged.select("part").distinct()
+            old = (spark.read.schema(self._stored_schema()).parquet(self.path("data"))
+                   .join(touched, "part", "left_semi")
+                   if path_exists(spark, self.path("data")) else
+                   spark.createDataFrame([], self._stored_schema()))
+            merged = combine(old.drop("part").unionByName(tagged.drop("part")))
+            (merged.select(*self.schema.fieldNames()).withColumn("part", part)
+             .write.mode("overwrite").partitionBy("part").parquet(f"{stage}/data"))
+            write_text_file(spark, f"{stage}/_COMPLETE", slice_id)
+        (spark.read.schema(self._stored_schema()).parquet(f"{stage}/data")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("part").parquet(self.path("data")))
+        write_text_file(spark, self.path(f"_ledger/{slice_id}"), slice_id)
+        return True
