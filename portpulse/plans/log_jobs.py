@@ -9,6 +9,7 @@ from portpulse.sources.tables import read_table as _read
 from portpulse.operators import availability as av
 from portpulse.operators import episodes as ep
 from portpulse.operators import intervals as iv
+from portpulse.operators import models
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
@@ -138,3 +139,13 @@ def label_history(spark: SparkSession, root: str) -> DataFrame:
 def host_history(spark: SparkSession, root: str) -> DataFrame:
     """All observations of the core gateway, for spot checks."""
     return ep.host_history(_log(spark, root), "gw-core.campus.example")
+
+
+def freeze_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that each endpoint is down at its next observation."""
+    return models.freeze_forecast(_log(spark, root))
+
+
+def flap_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Robust anomaly score of each endpoint-day's flapping and downtime."""
+    return models.flap_anomaly_scores(_log(spark, root))
