@@ -155,19 +155,33 @@ def interval_totals(log: DataFrame, duration_mode: str = "exact", keys: Sequence
     groups = (log.groupBy(*keys, time, label, "is_open").agg(count.cast("long").alias("n"))
               .withColumn(bucket, time_bucket(time))
               .withColumn(neg_us, -wall_micros(time)))
+    # Every window below shares the (series, bucket) partitioning, so the
+    # groups are exchanged once.  Descending time puts later instants first.
     in_bucket = Window.partitionBy(*keys, bucket)
-    groups = groups.withColumn("_rn", F.row_number().over(in_bucket.orderBy(time)))
-    at_instant = Window.partitionBy(*keys, bucket, time)
+    desc = in_bucket.orderBy(neg_us)
+    at_instant = desc.rangeBetween(Window.currentRow, Window.currentRow)
     open_n = F.sum(F.when(F.col("is_open"), F.col("n")).otherwise(F.lit(0))).over(at_instant)
     closed_n = F.sum(F.when(F.col("is_open"), F.lit(0)).otherwise(F.col("n"))).over(at_instant)
-    groups = groups.withColumn("_here", F.struct(F.col(time).alias("t"), open_n.alias("o"),
-                                                 closed_n.alias("c")))
-    later = in_bucket.orderBy(neg_us).rangeBetween(Window.unboundedPreceding, -1)
-    groups = groups.withColumn("_next_in", F.last("_here").over(later))
-    summary = (groups.where(F.col("_rn") == 1)
-               .select(*keys, bucket, F.lead("_here").over(
-                   Window.partitionBy(*keys).orderBy(bucket)).alias("_next_bucket")))
-    joined = groups.join(summary, [*keys, bucket], "left")
+    groups = groups.select("*", open_n.alias("_o"), closed_n.alias("_c"),
+                           F.max(neg_us).over(in_bucket).alias("_first_neg"))
+    here = F.struct(F.col(time).alias("t"), F.col("_o").alias("o"), F.col("_c").alias("c"))
+    later = desc.rangeBetween(Window.unboundedPreceding, -1)
+    groups = groups.withColumn("_next_in", F.last(here).over(later))
+    # One row per non-empty (series, bucket): its first instant, then the
+    # first instant of the series' next non-empty bucket.
+    firsts = (groups.where(F.col(neg_us) == F.col("_first_neg"))
+              .groupBy(*keys, bucket)
+              .agg(F.first(time).alias("_ft"), F.first("_o").alias("_fo"), F.first("_c").alias("_fc")))
+    nb = Window.partitionBy(*keys).orderBy(bucket)
+    summary = firsts.select(
+        *[F.col(k).alias(f"_s_{k}") for k in keys], F.col(bucket).alias("_s_bucket"),
+        F.lead(F.struct(F.col("_ft").alias("t"), F.col("_fo").alias("o"), F.col("_fc").alias("c")))
+        .over(nb).alias("_next_bucket"))
+    # Null-safe equality keeps the optimizer from adding filters to one side
+    # only, so both sides share the aggregation's exchange.
+    cond = [groups[k].eqNullSafe(summary[f"_s_{k}"]) for k in keys]
+    cond.append(groups[bucket].eqNullSafe(summary["_s_bucket"]))
+    joined = groups.join(summary, cond, "left")
     nxt = F.coalesce(F.col("_next_in"), F.col("_next_bucket"))
     joined = (joined.select(*keys, label, "is_open", "n", time, nxt.alias("_next"))
               .where(F.col("_next").isNotNull()))
