@@ -69,9 +69,9 @@ def scan_series(df: DataFrame, keys: Sequence[str], order: str, *,
     * ``bucket``: a column, monotonic in ``order``, that cuts a series into
       ordered pieces; defaults to the hour of a timestamp ``order``.
 
-    Plan: one exchange on (keys, bucket) feeds a sorted window.  The first
-    and last rows of every bucket, read off that same window, form a
-    summary with one row per non-empty bucket; a window over the summary
+    Plan: one exchange on (keys, bucket) feeds a sorted window.  A grouped
+    aggregate (combined map-side) gives one summary row per non-empty
+    bucket: its first and last values and totals; a window over the summary
     carries values across bucket edges and is joined back.
     """
     keys = list(keys)
@@ -90,25 +90,28 @@ def scan_series(df: DataFrame, keys: Sequence[str], order: str, *,
             within.append(_RUNNING[kind](col).over(before_row).alias(f"_in_exc_{name}"))
     x = x.select("*", *within)
 
-    # Summary: one row per non-empty (series, bucket) with its first row
-    # (for lead), its last row (for lag) and its running totals.
-    firsts = x.where(F.col("_in_prev").isNull()).select(
-        *keys, _BUCKET, *([F.struct(*nexts).alias("_first")] if nexts else []))
-    lasts = x.where(F.col("_in_next").isNull()).select(
-        *keys, _BUCKET, *([F.struct(*prevs).alias("_last")] if prevs else []),
-        *[F.col(f"_in_inc_{name}").alias(f"_tot_{name}") for name, _, _, _ in running])
-    summary = firsts.join(lasts, [*keys, _BUCKET])
+    # Summary: one row per non-empty (series, bucket) with the values of its
+    # first row (for lead), of its last row (for lag) and its totals.
+    edge_aggs = [F.min_by(F.col(c), F.col(order)).alias(f"_f_{c}") for c in nexts]
+    edge_aggs += [F.max_by(F.col(c), F.col(order)).alias(f"_l_{c}") for c in prevs]
+    edge_aggs += [_RUNNING[kind](col).alias(f"_tot_{name}") for name, kind, col, _ in running]
+    summary = x.groupBy(*keys, _BUCKET).agg(*edge_aggs)
     ws = Window.partitionBy(*keys).orderBy(_BUCKET) if keys else Window.orderBy(_BUCKET)
     carried = []
     if nexts:
-        carried.append(F.lead("_first").over(ws).alias("_nb"))
+        carried.append(F.lead(F.struct(*[F.col(f"_f_{c}").alias(c) for c in nexts])).over(ws).alias("_nb"))
     if prevs:
-        carried.append(F.lag("_last").over(ws).alias("_pb"))
+        carried.append(F.lag(F.struct(*[F.col(f"_l_{c}").alias(c) for c in prevs])).over(ws).alias("_pb"))
     for name, kind, _, _ in running:
         carried.append(_RUNNING[kind](f"_tot_{name}")
                        .over(ws.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_carry_{name}"))
-    summary = summary.select(*keys, _BUCKET, *carried)
-    x = x.join(summary, [*keys, _BUCKET], "left")
+    summary = summary.select(*[F.col(k).alias(f"_s_{k}") for k in keys],
+                             F.col(_BUCKET).alias("_s_bucket"), *carried)
+    # Null-safe equality keeps the optimizer from filtering one side only, so
+    # both sides can share the exchanges below the window.
+    cond = [x[k].eqNullSafe(summary[f"_s_{k}"]) for k in keys]
+    cond.append(x[_BUCKET].eqNullSafe(summary["_s_bucket"]))
+    x = x.join(summary, cond, "left")
 
     out = [F.col(c) for c in df.columns]
     for c in nexts:
