@@ -43,3 +43,9 @@ def port_range(lo: int, hi: int) -> Column:
     if lo > hi:
         return F.array().cast("array<int>")
     return F.sequence(F.lit(lo), F.lit(hi))
+
+
+def codes_where(*checks: tuple[Column, str]) -> Column:
+    """Array of the codes whose condition holds, in the order given; empty
+    when none does.  Used for validation results and rejection reasons."""
+    return F.array_compact(F.array(*[F.when(cond, F.lit(code)) for cond, code in checks]))

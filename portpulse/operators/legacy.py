@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portpulse.functions.time import parse_timestamp, repair_timestamp
-from portpulse.operators.results import _codes
+from portpulse.functions.states import codes_where
 
 DUMP_COLUMNS = ("id", "host", "label", "port", "is_open", "at_date")
 
@@ -38,7 +38,7 @@ def validate_log(raw: DataFrame) -> DataFrame:
     j = raw.join(counts, "id", "left")
     checks = _row_violations(parse_timestamp("at_date")) + [
         (F.col("_id_rows") > 1, "repeated_id")]
-    return j.select(*DUMP_COLUMNS, _codes(*checks).alias("violations"))
+    return j.select(*DUMP_COLUMNS, codes_where(*checks).alias("violations"))
 
 
 def parse_log_times(dump: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def repair_legacy_log(dump: DataFrame) -> tuple[DataFrame, DataFrame]:
     kept = per_id.select("id", "_variants", *[F.col(f"_row.{c}").alias(c)
                                               for c in DUMP_COLUMNS if c != "id"])
     parsed = parse_timestamp("at_date")
-    reasons = _codes((F.col("_variants") > 1, "conflicting_copies"), *_row_violations(parsed))
+    reasons = codes_where((F.col("_variants") > 1, "conflicting_copies"), *_row_violations(parsed))
     checked = kept.select(*DUMP_COLUMNS, parsed.alias("observed_at"), reasons.alias("reasons"))
     clean = checked.where(F.size("reasons") == 0).select(
         "id", "host", "label", "port", (F.col("is_open") == 1).alias("is_open"), "observed_at")

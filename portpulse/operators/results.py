@@ -8,10 +8,10 @@ before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from portpulse.functions.states import is_open_from_code, status_from_code, valid_port
+from portpulse.functions.states import codes_where, is_open_from_code, status_from_code, valid_port
 from portpulse.functions.time import micros_between, run_timestamp, run_timestamp_text
 
 RUN = ("set_id", "run_at")
@@ -39,16 +39,11 @@ def run_timestamps(results: DataFrame) -> DataFrame:
         run_timestamp_text("started_at").alias("start_text"))
 
 
-def _codes(*pairs: tuple[Column, str]) -> Column:
-    """Array of the codes whose condition holds, in the given order."""
-    return F.array_compact(F.array(*[F.when(cond, F.lit(code)) for cond, code in pairs]))
-
-
 def validate_results(results: DataFrame) -> DataFrame:
     """Per distinct seq, the list of problems found before loading."""
     r = dedupe_results(results)
     started, finished = F.col("started_at"), F.col("finished_at")
-    violations = _codes(
+    violations = codes_where(
         (F.col("result_code").isNull(), "null_code"),
         (started.isNull(), "null_start"),
         (finished.isNull(), "null_finish"),

@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from portpulse.functions.states import is_open_from_code
 from portpulse.functions.time import run_timestamp
-from portpulse.operators.results import _codes, dedupe_results
+from portpulse.functions.states import codes_where
+from portpulse.operators.results import dedupe_results
 from portpulse.operators.star import assign_ids, max_key
 from portpulse.schemas import LOG
 from portpulse.session import path_exists
@@ -26,7 +27,7 @@ STORED_LOG = T.StructType([*LOG.fields, T.StructField("source_seq", T.LongType()
 
 def result_rejections(results: DataFrame):
     """Reasons a result cannot become a log row, in check order."""
-    return _codes(
+    return codes_where(
         (F.col("host").isNull(), "null_host"),
         (F.col("port").isNull(), "null_port"),
         (F.col("run_at").isNull(), "null_run_at"),

@@ -6,7 +6,6 @@ import json
 import os
 from datetime import datetime
 
-from pyspark.sql import functions as F
 
 from portpulse.functions.time import parse_timestamp, repair_timestamp
 from portpulse.operators import legacy as lg
