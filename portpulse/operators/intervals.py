@@ -198,7 +198,7 @@ def interval_totals(log: DataFrame, duration_mode: str = "exact", keys: Sequence
             .select(*keys, label, "interval_type", "total_s"))
 
 
-# Reference SQL (DuckDB) used by the tests: a different algorithm that ranks
+# Expected-result SQL (DuckDB) used by the tests: a different algorithm that ranks
 # the distinct instants of each series and joins rank r to rank r + 1.
 _RANKED_ROWS_SQL = """
 WITH inst AS (
