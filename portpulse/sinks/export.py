@@ -70,3 +70,13 @@ def export_html(facts: DataFrame, path: str) -> None:
     parts = spark.sparkContext.defaultParallelism
     (doc.repartitionByRange(parts, "_part", "_key").sortWithinPartitions("_part", "_key")
      .select("value").write.mode("overwrite").text(path))
+
+
+def export_report(facts: DataFrame, path: str, fmt: str = "csv") -> None:
+    """Export the fact listing to ``path`` as 'csv' or 'html'."""
+    if fmt == "csv":
+        export_csv(facts, path)
+    elif fmt == "html":
+        export_html(facts, path)
+    else:
+        raise ValueError(f"unknown export format {fmt!r}; use 'csv' or 'html'")

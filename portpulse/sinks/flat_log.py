@@ -76,3 +76,10 @@ def load_flat_log(results: DataFrame, log_path: str, quarantine_path: str) -> Da
     finally:
         fresh.unpersist()
     return spark.read.schema(LOG).parquet(log_path)
+
+
+def append_log(results: DataFrame, path: str, quarantine_path: str | None = None) -> DataFrame:
+    """Create the log at ``path`` if absent and append delivered results,
+    one row per probe; rejected rows go to ``quarantine_path`` (default
+    ``<path>_quarantine``).  Returns the log."""
+    return load_flat_log(results, path, quarantine_path or f"{path.rstrip('/')}_quarantine")

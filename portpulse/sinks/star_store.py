@@ -142,3 +142,9 @@ def load_star(results: DataFrame, store: StarStore) -> DataFrame:
             .join(store.runs(spark), "run_id")
             .select(F.col("id").alias("fact_id"), "node_id", "run_id", "host", "set_id", "run_at",
                     "port", "is_open"))
+
+
+def ingest_runs(results: DataFrame, root: str) -> DataFrame:
+    """Load delivered results into the star store under ``root`` (runs, new
+    nodes and facts; replay-safe).  Returns the facts added."""
+    return load_star(results, StarStore(root))

@@ -52,3 +52,9 @@ def read_host_files(spark: SparkSession, folder: str) -> DataFrame:
         "set_id", "entry_pos",
         F.get("e", 0).alias("host"), F.get("e", 1).alias("label"),
         F.from_json(F.get("e", 2), "array<int>").alias("ports"))
+
+
+def read_inventory(spark: SparkSession, path: str) -> DataFrame:
+    """Host files under ``path`` as typed rows in file order (see
+    ``read_host_files``)."""
+    return read_host_files(spark, path)

@@ -47,3 +47,16 @@ def star_round_trip(spark: SparkSession, nodes: DataFrame, runs: DataFrame, fact
     write_tables({"nodes": nodes, "runs": runs, "facts": facts}, url, options)
     return {name: read_in_ranges(spark, url, name, key, options, num_partitions)
             for name, key in STAR_KEYS.items()}
+
+
+def jdbc_table(spark: SparkSession, url: str, table: str, options: dict[str, str],
+               key: str | None = None, num_partitions: int = 8) -> DataFrame:
+    """Read a database table, in parallel ranges of ``key`` when given."""
+    if key is None:
+        return spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**options).load()
+    return read_in_ranges(spark, url, table, key, options, num_partitions)
+
+
+def to_jdbc(df: DataFrame, url: str, table: str, options: dict[str, str], mode: str = "append") -> None:
+    """Write a DataFrame to a database table."""
+    write_tables({table: df}, url, options, mode=mode)
