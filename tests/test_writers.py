@@ -118,3 +118,18 @@ def test_html_export(spark, tmp_dir):
     export.export_csv(facts, f"{tmp_dir}/csv")
     back = export.read_csv_export(spark, f"{tmp_dir}/csv")
     assert sorted(r.isOpen for r in back.collect()) == [0, 0, 1, 1, 1]
+
+
+def test_named_entry_points(spark, tmp_dir):
+    from portpulse.sinks.export import export_report
+    from portpulse.sinks.flat_log import append_log
+    from portpulse.sinks.star_store import ingest_runs
+
+    res = _results(spark)
+    assert append_log(res, f"{tmp_dir}/log").count() == 3
+    assert append_log(res, f"{tmp_dir}/log").count() == 3
+    _seeded(spark, f"{tmp_dir}/star")
+    assert ingest_runs(res, f"{tmp_dir}/star").count() == 4
+    facts = spark.createDataFrame([(1, 1, 2, 80, True)], FACTS)
+    export_report(facts, f"{tmp_dir}/out.html", fmt="html")
+    assert glob.glob(f"{tmp_dir}/out.html/part-*")
