@@ -79,8 +79,13 @@ def duration(start, end, mode: str = "exact") -> Column:
 
 
 def run_timestamp(t) -> Column:
-    """A clock time cut to its whole second (toward the earlier second)."""
-    return F.date_trunc("second", _col(t)).cast("timestamp_ntz")
+    """A clock time cut to its whole second (toward the earlier second).
+
+    Rebuilt from the value's own fields, so no time zone is involved.
+    """
+    t = _col(t)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t),
+                                F.second(t))
 
 
 def run_timestamp_text(t) -> Column:

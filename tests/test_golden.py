@@ -140,3 +140,20 @@ def test_flapping_top_k_ranks(spark):
                          at(f"00:0{i}:00")))
     got = rows(av.flapping_top_k(spark.createDataFrame(data, LOG), k=2))
     assert [r[1] for r in sorted(got)] == ["a", "b"]
+
+
+def test_wall_clock_arithmetic_ignores_session_time_zone(spark):
+    data = [(1, "h", None, 1, True, datetime(2024, 3, 10, 1, 30)),
+            (2, "h", None, 1, True, datetime(2024, 3, 10, 2, 30)),
+            (3, "h", None, 1, True, datetime(2024, 3, 10, 3, 30, 0, 700000))]
+    from portpulse.functions.time import run_timestamp
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        log = spark.createDataFrame(data, LOG)
+        assert sorted(r.duration_s for r in iv.intervals(log).collect()) == [3600, 3600]
+        cut = log.select(run_timestamp("observed_at").alias("s")).collect()
+        assert [r.s for r in cut] == [datetime(2024, 3, 10, 1, 30), datetime(2024, 3, 10, 2, 30),
+                                      datetime(2024, 3, 10, 3, 30)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
