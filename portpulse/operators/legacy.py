@@ -51,30 +51,33 @@ def repair_log_times(dump: DataFrame) -> DataFrame:
     return dump.select("id", "at_date", repair_timestamp("at_date").alias("repaired"))
 
 
-def repair_legacy_log(dump: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a legacy export into (clean typed log, rejected rows with reasons).
-
-    Exact copies of a row collapse to one; ids carried by different rows are
-    rejected as a whole ('conflicting_copies').  A surviving row is rejected
-    when it breaks a table constraint.
+def check_legacy_rows(dump: DataFrame) -> DataFrame:
+    """Distinct rows of a legacy export with their parsed time and the
+    reasons to reject them (empty when the row is accepted).
+
+    Exact copies collapse to one row (an aggregation that combines
+    map-side).  An id carried by different rows is 'conflicting_copies' on
+    every one of them; a row is also rejected when it breaks a table
+    constraint.
     """
     distinct = dump.dropDuplicates()
-    per_id = distinct.groupBy("id").agg(
-        F.count(F.lit(1)).alias("_variants"),
-        F.any_value(F.struct(*[c for c in DUMP_COLUMNS if c != "id"])).alias("_row"))
-    kept = per_id.select("id", "_variants", *[F.col(f"_row.{c}").alias(c)
-                                              for c in DUMP_COLUMNS if c != "id"])
+    variants = distinct.groupBy("id").agg(F.count(F.lit(1)).alias("_variants"))
     parsed = parse_timestamp("at_date")
     reasons = codes_where((F.col("_variants") > 1, "conflicting_copies"), *_row_violations(parsed))
-    checked = kept.select(*DUMP_COLUMNS, parsed.alias("observed_at"), reasons.alias("reasons"))
-    clean = checked.where(F.size("reasons") == 0).select(
+    return (distinct.join(variants, "id")
+            .select(*DUMP_COLUMNS, parsed.alias("observed_at"), reasons.alias("reasons")))
+
+
+def clean_log_rows(checked: DataFrame) -> DataFrame:
+    """Accepted rows of ``check_legacy_rows`` as typed flat-log rows."""
+    return checked.where(F.size("reasons") == 0).select(
         "id", "host", "label", "port", (F.col("is_open") == 1).alias("is_open"), "observed_at")
-    conflicts = dump.join(per_id.where(F.col("_variants") > 1).select("id"), "id", "left_semi")
-    rejected = (checked.where(F.size("reasons") > 0).where(F.col("_variants") == 1)
-                .select(*DUMP_COLUMNS, "reasons")
-                .unionByName(conflicts.select(*DUMP_COLUMNS,
-                                              F.array(F.lit("conflicting_copies")).alias("reasons"))))
-    return clean, rejected
+
+
+def repair_legacy_log(dump: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a legacy export into (clean typed log, rejected rows with reasons)."""
+    checked = check_legacy_rows(dump)
+    return clean_log_rows(checked), checked.where(F.size("reasons") > 0).select(*DUMP_COLUMNS, "reasons")
 
 
 _PARSED = """

@@ -104,7 +104,10 @@ def legacy_log_repair(spark: SparkSession, root: str) -> DataFrame:
     """Write a clean typed log and a quarantine from a legacy export;
     return the clean log read back."""
     work = fresh_work_dir(spark, "legacy-repair")
-    clean, rejected = lg.repair_legacy_log(_dump(spark, root))
-    write_parquet(clean, f"{work}/log")
-    write_parquet(rejected, f"{work}/quarantine")
+    checked = lg.check_legacy_rows(_dump(spark, root)).persist()
+    try:
+        write_parquet(lg.clean_log_rows(checked), f"{work}/log")
+        write_parquet(checked.where(F.size("reasons") > 0).drop("observed_at"), f"{work}/quarantine")
+    finally:
+        checked.unpersist()
     return spark.read.schema(LOG).parquet(f"{work}/log")
