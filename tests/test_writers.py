@@ -133,3 +133,24 @@ def test_named_entry_points(spark, tmp_dir):
     facts = spark.createDataFrame([(1, 1, 2, 80, True)], FACTS)
     export_report(facts, f"{tmp_dir}/out.html", fmt="html")
     assert glob.glob(f"{tmp_dir}/out.html/part-*")
+
+
+def test_keyed_upsert_replays_and_resumes(spark, tmp_dir):
+    from pyspark.sql import types as T
+
+    from portpulse.sinks.keyed_table import KeyedTable
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = KeyedTable(tmp_dir, schema, ["k"], parts=3)
+
+    def add(rows_):
+        return rows_.groupBy("k").agg(F.sum("v").alias("v"))
+
+    assert table.upsert(spark.createDataFrame([("a", 1), ("b", 2)], schema), "s1", add)
+    assert not table.upsert(spark.createDataFrame([("a", 1), ("b", 2)], schema), "s1", add)
+    # A merge that stopped after staging is published once on retry.
+    delta = spark.createDataFrame([("a", 10), ("c", 5)], schema)
+    table.upsert(delta, "s2", add)
+    os.remove(f"{tmp_dir}/_ledger/s2")
+    assert table.upsert(delta, "s2", add)
+    assert rows(table.read(spark)) == [("a", 11), ("b", 2), ("c", 5)]
