@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from portpulse.functions.states import codes_where, is_open_from_code, status_from_code, valid_port
 from portpulse.functions.time import micros_between, run_timestamp, run_timestamp_text
+from portpulse.session import checkpoint_root
 
 RUN = ("set_id", "run_at")
 
@@ -93,20 +94,39 @@ def down_hosts(results: DataFrame) -> DataFrame:
     return g.where(F.col("_n") == F.col("_closed")).select(*RUN, "host")
 
 
-def co_failing_pairs(results: DataFrame, min_together: int = 3) -> DataFrame:
+def co_failing_pairs(results: DataFrame, min_together: int = 3, block_size: int = 1000) -> DataFrame:
     """Host pairs (host_a < host_b) down together in at least ``min_together`` runs.
 
     Hosts down in fewer runs than the threshold cannot belong to any
-    qualifying pair and are pruned before the self-join on the run, which
-    keeps the per-run pair enumeration to hosts that matter; the pair counts
-    are then combined map-side.
+    qualifying pair and are pruned first.  The pairs of a run are then
+    enumerated block against block: a run with n down hosts is split into
+    ceil(n / block_size) hash blocks, every host is sent to the key
+    (run, lower block, upper block) of each block pair it belongs to, and
+    a pair is counted only under its own blocks' key.  No join key holds
+    more than two blocks, so a site-wide outage with a huge number of down
+    hosts is spread over many tasks instead of one.  Pair counts are
+    combined map-side.  The pruned (run, host) table is checkpointed once.
     """
+    checkpoint_root(results.sparkSession)
     d = down_hosts(results)
     frequent = d.groupBy("host").count().where(F.col("count") >= min_together).select("host")
-    d = d.join(frequent, "host", "left_semi")
-    a = d.select(*RUN, F.col("host").alias("host_a"))
-    b = d.select(*RUN, F.col("host").alias("host_b"))
-    pairs = a.join(b, list(RUN)).where(F.col("host_a") < F.col("host_b"))
+    # The pruned (run, host) table feeds four branches below; checkpointing it
+    # (to the shared checkpoint folder) computes it once.
+    d = d.join(frequent, "host", "left_semi").checkpoint()
+    sizes = d.groupBy(*RUN).agg(F.count(F.lit(1)).alias("_n"))
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_size))).cast("int")
+    d = (d.join(sizes, list(RUN))
+         .withColumn("_blocks", blocks)
+         .withColumn("_blk", F.pmod(F.xxhash64("host"), F.col("_blocks")).cast("int")))
+    other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    spread = (d.select(*RUN, "host", "_blk", other.alias("_other"))
+              .select(*RUN, "host", "_blk", F.least("_blk", "_other").alias("_lo"),
+                      F.greatest("_blk", "_other").alias("_hi")))
+    a = spread.select(*RUN, "_lo", "_hi", F.col("host").alias("host_a"), F.col("_blk").alias("_ba"))
+    b = spread.select(*RUN, "_lo", "_hi", F.col("host").alias("host_b"), F.col("_blk").alias("_bb"))
+    own_key = ((F.col("_lo") == F.least("_ba", "_bb")) & (F.col("_hi") == F.greatest("_ba", "_bb")))
+    pairs = (a.join(b, [*RUN, "_lo", "_hi"])
+             .where((F.col("host_a") < F.col("host_b")) & own_key))
     return (pairs.groupBy("host_a", "host_b").agg(F.count(F.lit(1)).alias("together"))
             .where(F.col("together") >= min_together))
 

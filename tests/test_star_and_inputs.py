@@ -137,3 +137,24 @@ def test_connected_components_long_chain(spark):
     comp = connected_components(spark.createDataFrame(chain, "a string, b string"), "a", "b")
     got = dict((r.vertex, r.component) for r in comp.collect())
     assert set(got.values()) == {"h000", "x"} and len(got) == 63
+
+
+def test_co_failing_pairs_blocks_equal_brute_force(spark):
+    from itertools import combinations
+
+    t = datetime(2024, 1, 1)
+    data, seq = [], 0
+    down_sets = [[f"h{i:02d}" for i in range(17)]] * 3 + [["h01", "h02", "h03"], ["h01", "h02"]]
+    for run, hosts in enumerate(down_sets):
+        for h in hosts + ["up"]:
+            seq += 1
+            data.append((seq, 1, t.replace(hour=run), h, None, 80, 0 if h == "up" else 111, t, t))
+    res = spark.createDataFrame(data, RESULTS)
+    together = {}
+    for hosts in down_sets:
+        for pair in combinations(sorted(hosts), 2):
+            together[pair] = together.get(pair, 0) + 1
+    want = sorted((a, b, n) for (a, b), n in together.items() if n >= 3)
+    for block_size in (1000, 4, 1):
+        got = sorted(tuple(r) for r in rs.co_failing_pairs(res, 3, block_size=block_size).collect())
+        assert got == want
