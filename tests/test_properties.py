@@ -45,3 +45,35 @@ def test_totals_equal_brute_force(spark, generated):
     changes = {(r.start_id, r.end_id) for r in iv.state_changes(log).collect()}
     typed = {(r.start_id, r.end_id) for r in iv.intervals(log).collect() if r.interval_type in (1, 2)}
     assert changes == typed
+
+
+series_strategy = st.lists(
+    st.tuples(st.sampled_from(["s1", "s2", "s3"]), st.integers(0, 500), st.integers(-5, 5)),
+    min_size=0, max_size=60, unique_by=lambda r: (r[0], r[1]))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(series_strategy)
+def test_scan_series_equals_a_sorted_walk(spark, generated):
+    from pyspark.sql import functions as F
+
+    from portpulse.operators.sequence import number_bucket, scan_series
+
+    df = spark.createDataFrame(generated, "k string, t long, v long")
+    # Buckets of width 7 over t in 0..500 leave many of them empty.
+    got = scan_series(df, ["k"], "t", lead=["v"], lag=["v"],
+                      running=[("total", "sum", "v", True), ("before", "max", "v", False)],
+                      bucket=number_bucket(F.col("t"), 7))
+    got = {(r.k, r.t): (r.next_t, r.next_v, r.prev_t, r.prev_v, r.total, r.before) for r in got.collect()}
+    want = {}
+    for key in {r[0] for r in generated}:
+        rows_ = sorted((r for r in generated if r[0] == key), key=lambda r: r[1])
+        total, best = 0, None
+        for i, (_, t, v) in enumerate(rows_):
+            nxt = rows_[i + 1] if i + 1 < len(rows_) else None
+            prv = rows_[i - 1] if i > 0 else None
+            total += v
+            want[(key, t)] = (nxt[1] if nxt else None, nxt[2] if nxt else None,
+                              prv[1] if prv else None, prv[2] if prv else None, total, best)
+            best = v if best is None else max(best, v)
+    assert got == want
