@@ -133,7 +133,7 @@ def bands(measures: DataFrame, lang: str = "lang") -> DataFrame:
                    for c in ("chars_per_token", "byte_share", "entropy")]))
 
 
-def verdict(measures: DataFrame, lang: str = "lang", width: float = 0.1, noise: float = 1.5,
+def verdict(measures: DataFrame, lang: str = "lang", width: float = 0.05, noise: float = 2.0,
             byte_room: float = 0.1, entropy_share: float = 0.6) -> DataFrame:
     """Add base_failed and kept to measured rows.
 
@@ -141,7 +141,8 @@ def verdict(measures: DataFrame, lang: str = "lang", width: float = 0.1, noise:
     ``width`` from its language's median, as a share of it; when its share of
     byte tokens is more than ``byte_room`` above the median; or when its
     entropy is under ``entropy_share`` of the median.  All bands widen by
-    ``noise / sqrt(tokens)``, since short texts vary by chance.
+    ``noise / sqrt(tokens)``: the length of a token varies by about half its mean,
+    so 2 allows for four standard errors of a short text.
     """
     usual = F.broadcast(bands(measures, lang))
     x = measures.withColumn("language", language_key(lang)).join(usual, "language", "left")
