@@ -66,13 +66,16 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """How much of each document a training mix takes, and when, in training order."""
+    """How much of each document a training mix takes, and when, in training order.
+
+    Documents that the mix leaves out have no time and come first, by id.
+    """
     docs = _table(spark, root, "documents").select("doc_id", "source", curriculum.word_count("text").alias("size"))
     mix = curriculum.curriculum(docs, size="size", name="mix")
     return (mix.select("doc_id", "mix.size", "mix.source_size", "mix.target",
                        (F.col("mix.size") * F.col("mix.copies")).alias("taken"),
                        F.get("mix.at", F.lit(0)).alias("first_at"))
-            .repartitionByRange("first_at").sortWithinPartitions("first_at"))
+            .repartitionByRange("first_at", "doc_id").sortWithinPartitions("first_at", "doc_id"))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
