@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from portpulse.llm.pieces import PieceCoder, coder, default_model
 from portpulse.llm.text_blocks import WHITE, TextBlock, map_texts, xxh64
-from portpulse.session import fresh_work_dir
+from portpulse.session import checkpoint_root
 
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _WINDOW = 8
@@ -97,13 +97,9 @@ def token_measures(text: str, code: PieceCoder) -> tuple[int, float | None, floa
     return len(ids), len(text) / len(ids), max(0, fallen) / len(ids), float(-(p * np.log2(p)).sum())
 
 
-def measured(docs: DataFrame, keep: list[str], model_file: str | None = None, text: str = "text",
-             names: dict[str, str] | None = None) -> DataFrame:
+def measured(docs: DataFrame, keep: list[str], model_file: str | None = None, text: str = "text") -> DataFrame:
     """Columns ``keep`` and the fields of ``COUNTS`` and ``FERTILITY``."""
     model_file = model_file or default_model()
-    fields = f"{COUNTS}, {FERTILITY}"
-    for old, new in (names or {}).items():
-        fields = fields.replace(f"{old} ", f"{new} ", 1)
 
     def start():
         code = coder(model_file)
@@ -114,7 +110,7 @@ def measured(docs: DataFrame, keep: list[str], model_file: str | None = None, te
 
         return work
 
-    return map_texts(docs, keep, fields, start, text)
+    return map_texts(docs, keep, f"{COUNTS}, {FERTILITY}", start, text)
 
 
 def language_key(lang: str | Column) -> Column:
@@ -159,11 +155,10 @@ def verdict(measures: DataFrame, lang: str = "lang", width: float = 0.05, noise:
 def accepted(docs: DataFrame, lang: str = "lang", text: str = "text", model_file: str | None = None) -> DataFrame:
     """The rows of ``docs`` whose texts pass, with the same columns.
 
-    Every text is measured once; the measured rows are written to the shared
-    work folder, since the bands need all of them before any can be judged.
+    Every text is measured once; the measured rows are checkpointed, since the
+    bands need all of them before any can be judged.
     """
-    spark = docs.sparkSession
+    checkpoint_root(docs.sparkSession)
     packed = docs.select(F.struct("*").alias("row"), F.col(text).alias("_text"), F.col(lang).alias("lang"))
-    path = fresh_work_dir(spark, "fertility")
-    measured(packed, ["row", "lang"], model_file, "_text").write.parquet(path)
-    return verdict(spark.read.parquet(path)).where("kept").select("row.*")
+    measures = measured(packed, ["row", "lang"], model_file, "_text").checkpoint()
+    return verdict(measures).where("kept").select("row.*")

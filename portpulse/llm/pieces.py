@@ -31,7 +31,7 @@ from portpulse.llm.text_blocks import TextBlock, map_texts
 #: The sign that stands for a space in pieces.
 SPACE = "▁"
 #: Remembered stretches; when there are twice as many, the older half goes.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 #: Stretches up to this length are worth remembering.
 SHORT = 40
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from portpulse.llm.text_blocks import TextBlock, map_texts, unused, xxh64
 from portpulse.operators.graph import connected_components
-from portpulse.session import checkpoint_root, fresh_work_dir
+from portpulse.session import checkpoint_root
 
 _U = np.uint64
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -207,17 +207,14 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str =
     """Keep one row of each group of near duplicates, the one with the
     smallest id; of rows that repeat it, and of groups without any id, one.
 
-    The fingerprinted rows are written once to the shared work folder, with a
-    number that names each row, so that the survivors are joined back on a
-    unique key and no text is read or hashed twice.
+    The fingerprinted rows are checkpointed with a number that names each row,
+    so that the survivors are joined back on a unique key and no text is hashed
+    twice.
     """
-    spark = docs.sparkSession
+    checkpoint_root(docs.sparkSession)
     row, mark = unused(docs, "row"), unused(docs, "mark")
-    path = fresh_work_dir(spark, "fingerprints")
     numbered = docs.withColumn(row, F.monotonically_increasing_id())
-    (fingerprints(numbered, numbered.columns, shingle, text, mark)
-     .write.parquet(path))
-    marked = spark.read.parquet(path)
+    marked = fingerprints(numbered, numbered.columns, shingle, text, mark).checkpoint()
     prints = marked.select(F.col(id_column).alias("id"), F.col(row).alias("row"), F.col(mark).alias("fingerprint"))
     groups = fingerprint_groups(prints.select("fingerprint").distinct().checkpoint(), max_bits)
     survivors = (prints.join(groups, "fingerprint")
