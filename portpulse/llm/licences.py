@@ -77,7 +77,8 @@ _KNOWN = [(name, re.compile(pattern)) for name, pattern in SENTENCES.items()]
 #: Every known sentence has one of these; a text without them has no notice.
 _HINT = re.compile(rb"licen[cs]e|permission|redistribution|free software|unencumbered|software is provided", re.I)
 _MARGIN = re.compile(r"^[ \t]*(?://+|/?\*+/?|#+|--|;+|%+|>)?[ \t]*")
-_END = re.compile(r"(?<=[.!?:;])(?=\s|$)")
+_END = re.compile(r"(?<!Identifier:)(?<=[.!?:;])(?=\s|$)")
+_SPELLED = {x.lower(): x for x in RULES.values()}
 
 
 def normalised(sentence: str) -> str:
@@ -128,7 +129,7 @@ def _detail(name: str, match: re.Match) -> str:
         short = {"attribution": "BY", "sharealike": "SA", "noncommercial": "NC"}
         parts = [short.get(p, "ND") for p in re.split("[ -]", g["kind"])]
         return f"CC-{'-'.join(parts)}-{g['version3'][0]}.{g['version3'][-1]}"
-    return g.get("id") or ""
+    return _SPELLED.get(g.get("id"), g.get("id") or "")
 
 
 def licences(sentences: list[tuple[int, str, str]]) -> list[str]:

@@ -180,11 +180,15 @@ def reconciled(text: str, exact: list[Span], tagged: list[Span]) -> list[Span]:
     the exact ones nor stand inside a longer word or number."""
     out = sorted(exact)
     for start, end, kind in tagged:
-        piece = text[start:end].rstrip(".,;:!?")
-        end = start + len(piece)
-        edge = text[start - 1:start] + text[end:end + 1]
-        if (_LOOSE[kind].fullmatch(piece) and not any(c.isalnum() for c in edge)
-                and _valid(kind, piece.replace(" ", "") if kind == "ip" else piece)
+        # The tagger may be a character or a word off; the format tells where the span ends.
+        low, high = text.rfind("\n", 0, start) + 1, text.find("\n", end)
+        low, high = max(low, start - 12), min(len(text) if high < 0 else high, end + 12)
+        match = next((m for m in _LOOSE[kind].finditer(text, low, high) if m.start() < end and m.end() > start), None)
+        if match is None:
+            continue
+        start, end = match.span()
+        piece = match[0].replace(" ", "") if kind == "ip" else match[0]
+        if (_valid(kind, piece) and not any(c.isalnum() for c in text[max(0, start - 1):start] + text[end:end + 1])
                 and all(end <= s or start >= e for s, e, _ in out)):
             out.append((start, end, kind))
     return out
