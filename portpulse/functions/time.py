@@ -98,8 +98,8 @@ def repair_timestamp(s) -> Column:
     return F.translate(_col(s), ".", "-")
 
 
-_NUMERIC = r"^(\d{4})([-.])(\d{2})\2(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-_NAMED = r"^([A-Za-z]+) (\d{2}), (\d{4}) (\d{2}):(\d{2})(AM|PM)$"
+_NUMERIC = r"^(\d{4})([-.])(\d{2})\2(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
+_NAMED = r"^([A-Za-z]+) (\d{2}), (\d{4}) (\d{2}):(\d{2})(AM|PM)\z"
 
 
 def _month_number(name: Column) -> Column:

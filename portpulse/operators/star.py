@@ -165,7 +165,7 @@ def clock_back_runs(runs: DataFrame) -> DataFrame:
                        duration_exact("run_at", "prev_max_at").alias("back_s"))
 
 
-def run_chain_positions(runs: DataFrame, max_rounds: int = 64) -> DataFrame:
+def run_chain_positions(runs: DataFrame) -> DataFrame:
     """Head, position and length of the chain of links each run lies on.
 
     List ranking by pointer jumping: every run points to an ancestor and
@@ -185,7 +185,7 @@ def run_chain_positions(runs: DataFrame, max_rounds: int = 64) -> DataFrame:
                      F.when(F.col("_pred").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long")
                      .alias("dist"))
              .checkpoint())
-    for _ in range(max_rounds):
+    while True:
         hop = state.select(F.col("run_id").alias("anc"), F.col("anc").alias("anc2"),
                            F.col("dist").alias("dist2"))
         nxt = (state.join(hop, "anc")
@@ -200,7 +200,6 @@ def run_chain_positions(runs: DataFrame, max_rounds: int = 64) -> DataFrame:
             return state.join(lengths, "anc").select(
                 "run_id", "set_id", F.col("anc").alias("head_run_id"),
                 F.col("dist").alias("position"), "chain_length")
-    raise RuntimeError(f"run chains did not settle in {max_rounds} rounds")
 
 
 ASSIGN_IDS_SQL = """

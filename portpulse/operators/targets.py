@@ -20,12 +20,15 @@ def expand_targets(inventory: DataFrame) -> DataFrame:
 def cross_targets(inventory: DataFrame, port_list: DataFrame) -> DataFrame:
     """Every entry with every port of a shared port list (own ports ignored).
 
-    The shared list is a set of distinct port numbers, at most 65,536 of
-    them, so it is attached as one array value from a scalar subquery and
+    The shared list holds at most 65,536 distinct port numbers.  They are
+    attached with their counts as one array value from a scalar subquery and
     exploded per entry: no join, and a size bound that holds at any scale.
+    A port listed twice gives two rows.
     """
-    ports = port_list.select(F.sort_array(F.collect_set("port"))).scalar()
-    return inventory.select(*INVENTORY_COLS, F.explode(ports).alias("port"))
+    counted = port_list.groupBy("port").agg(F.count("*").cast("int").alias("n"))
+    ports = counted.select(F.sort_array(F.collect_list(F.struct("port", "n")))).scalar()
+    repeated = F.flatten(F.transform(ports, lambda p: F.array_repeat(p["port"], p["n"])))
+    return inventory.select(*INVENTORY_COLS, F.explode(repeated).alias("port"))
 
 
 def port_sweep_targets(inventory: DataFrame, lo: int = 1, hi: int = 1024) -> DataFrame:

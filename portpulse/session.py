@@ -80,26 +80,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small text file (a marker or manifest) through Hadoop's API."""
+    """Write one small text file (a marker or manifest) through Hadoop's API.
+
+    It gets its name only once it is complete; readers skip the name before.
+    """
     jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(jpath, True)
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{uuid.uuid4().hex}")
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(draft, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-
-
-def list_dir(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries of a folder, empty when it does not exist."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
+    if not fs.rename(draft, target):
+        raise OSError(f"could not write {path}")
 
 
 __all__ = ["DEFAULT_CONF", "build_session", "checkpoint_root", "fresh_work_dir",
-           "local_path", "path_exists", "write_text_file", "list_dir"]
+           "local_path", "path_exists", "write_text_file"]

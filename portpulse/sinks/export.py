@@ -31,45 +31,52 @@ def fact_listing(facts: DataFrame) -> DataFrame:
         F.col("is_open").cast("int").alias("isOpen"))
 
 
+def _write_lines(rows: DataFrame, path: str, before: list[str], after: list[str]) -> None:
+    """Write text lines, ``rows`` (_key, value) by key between the given ones.
+
+    The part files in name order are one document: the lines are range
+    partitioned and sorted by their place in it, in as many parts as they need.
+    """
+    spark = rows.sparkSession
+    edges = [(0, i, x) for i, x in enumerate(before)] + [(2, i, x) for i, x in enumerate(after)]
+    doc = rows.select(F.lit(1).alias("_part"), "_key", "value").unionByName(
+        spark.createDataFrame(edges, "_part int, _key long, value string"))
+    (doc.repartitionByRange("_part", "_key").sortWithinPartitions("_part", "_key")
+     .select("value").write.mode("overwrite").text(path))
+
+
 def export_csv(facts: DataFrame, path: str) -> None:
-    """Write the listing as a CSV folder; every part file starts with the
-    header row, as Spark's CSV reader expects."""
-    fact_listing(facts).write.mode("overwrite").option("header", True).csv(path)
+    """Write the listing as a CSV folder with one header row over all parts.
+
+    All values are whole numbers, so no quoting is needed; null is empty.
+    """
+    cells = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in LISTING_HEADER]
+    rows = fact_listing(facts).select(F.col("idlog").alias("_key"), F.concat_ws(",", *cells).alias("value"))
+    _write_lines(rows, path, [",".join(LISTING_HEADER)], [])
 
 
 def read_csv_export(spark, path: str) -> DataFrame:
-    """Read a CSV export back with its header and declared types."""
-    return spark.read.schema(LISTING).option("header", True).csv(path)
+    """Read a CSV export back with its declared types, without the header row."""
+    lines = spark.read.text(path).where(F.col("value") != ",".join(LISTING_HEADER))
+    cells = F.split("value", ",")
+    return lines.select(*[F.when(cells[i] != "", cells[i]).cast(f.dataType).alias(f.name)
+                          for i, f in enumerate(LISTING.fields)])
 
 
 def export_html(facts: DataFrame, path: str) -> None:
     """Write the listing as one HTML table spread over ordered part files.
 
-    Lines carry a sort key: the opening markup and header row first, the
-    fact rows by id, the closing tag last.  Range partitioning on that key
-    and sorting within partitions make the concatenation of the part files,
-    in name order, one valid document.  An empty fact table gives the text
-    '0 results' instead of a table.
+    An empty fact table gives the text '0 results' instead of a table.
     """
-    spark = facts.sparkSession
     listing = fact_listing(facts)
-    if listing.limit(1).count() == 0:
-        spark.createDataFrame([("0 results",)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(path)
-        return
-    cells = [F.concat(F.lit("<td>"), F.col(c).cast("string"), F.lit("</td>")) for c in LISTING_HEADER]
-    rows = listing.select(F.lit(1).alias("_part"), F.col("idlog").alias("_key"),
-                          F.concat(F.lit("<tr>"), *cells, F.lit("</tr>")).alias("value"))
-    header = "<tr>" + "".join(f"<th>{h}</th>" for h in LISTING_HEADER) + "</tr>"
-    head = spark.createDataFrame(
-        [(0, 0, "<style>table, th, td {border: 1px solid black;}</style>"),
-         (0, 1, "<table style='width:100%'>"), (0, 2, header)],
-        "_part int, _key long, value string")
-    tail = spark.createDataFrame([(2, 0, "</table>")], "_part int, _key long, value string")
-    doc = head.unionByName(rows).unionByName(tail)
-    parts = spark.sparkContext.defaultParallelism
-    (doc.repartitionByRange(parts, "_part", "_key").sortWithinPartitions("_part", "_key")
-     .select("value").write.mode("overwrite").text(path))
+    cells = [F.concat(F.lit("<td>"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit("</td>"))
+             for c in LISTING_HEADER]
+    rows = listing.select(F.col("idlog").alias("_key"), F.concat(F.lit("<tr>"), *cells, F.lit("</tr>")).alias("value"))
+    if listing.isEmpty():
+        _write_lines(rows, path, ["0 results"], [])
+    else:
+        header = "".join(f"<th>{h}</th>" for h in LISTING_HEADER)
+        _write_lines(rows, path, ["<table>", f"<tr>{header}</tr>"], ["</table>"])
 
 
 def export_report(facts: DataFrame, path: str, fmt: str = "csv") -> None:

@@ -1,147 +1,132 @@
 """A host/run/fact star schema stored as three Parquet tables.
 
-Parquet offers no transaction across tables, so visibility is ordered:
-facts go first into one folder per run_id (replacing any leftover folder of
-the same run from an earlier failed attempt), new nodes next, and the run
-rows last.  Readers see a fact only when its run row exists (``visible``),
-so a load that fails before its runs are written leaves nothing visible,
-and a retry reuses the same run ids and overwrites the leftovers.  Runs
-already registered are skipped, so replaying a delivery changes nothing.
+Every load writes its rows of all three tables under a folder of its own and
+then one small commit record.  Readers take the folders that have a record,
+so a load becomes visible as a whole or, if it fails at any write, not at all;
+the rest of a failed load is never read and a retry starts afresh.  The record
+also keeps the largest ids, so that no load reads the stored tables for them.
+
+A result counts once by its ``seq``.  Runs that were there before any delivery
+was loaded are complete and skipped whole; a run that a load has registered
+may still get rows from later deliveries.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from portpulse.functions.states import is_open_from_code
 from portpulse.operators.results import dedupe_results
-from portpulse.operators.star import assign_ids, max_key, node_keys
+from portpulse.operators.star import assign_ids, node_keys
 from portpulse.schemas import FACTS, NODES, RUNS
-from portpulse.session import checkpoint_root, path_exists
+from portpulse.session import checkpoint_root, path_exists, write_text_file
 
-def write_by_run(facts: DataFrame, path: str, dynamic: bool) -> None:
-    """Write facts with one folder per run_id.
-
-    Range partitioning on (run_id, id) lets many tasks write folders in
-    parallel, and a run with a huge share of the facts is split over several
-    tasks and files instead of one.  With ``dynamic`` only the folders of
-    the runs present are replaced.
-    """
-    parts = facts.sparkSession.sparkContext.defaultParallelism
-    w = (facts.select(*[f.name for f in FACTS.fields])
-         .repartitionByRange(parts, "run_id", "id").write.mode("overwrite"))
-    if dynamic:
-        w = w.option("partitionOverwriteMode", "dynamic")
-    w.partitionBy("run_id").parquet(path)
-
-
-NEW_FACT_COLUMNS = ("fact_id", "node_id", "run_id", "host", "set_id", "run_at", "port", "is_open")
+_STORED_FACTS = T.StructType([*FACTS.fields, T.StructField("seq", T.LongType())])
+_SCHEMAS = {"nodes": NODES, "runs": RUNS, "facts": _STORED_FACTS}
+_IDS = {"nodes": "node_id", "runs": "run_id", "facts": "id"}
+_COMMIT = "load string, given boolean, nodes long, runs long, facts long"
 
 
 @dataclass(frozen=True)
 class StarStore:
-    """Folder holding ``nodes``, ``runs`` and ``facts`` (by run_id)."""
+    """Folder holding the loads' tables and their commit records."""
 
     root: str
 
-    def path(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
+    def _commits(self, spark: SparkSession) -> list:
+        path = f"{self.root}/commits"
+        return spark.read.schema(_COMMIT).json(path).collect() if path_exists(spark, path) else []
 
-    def _read(self, spark: SparkSession, table: str, schema) -> DataFrame:
-        if path_exists(spark, self.path(table)):
-            return spark.read.schema(schema).parquet(self.path(table))
-        return spark.createDataFrame([], schema)
+    def read(self, spark: SparkSession, table: str, given: bool | None = None) -> DataFrame:
+        """Committed rows of a table; with ``given``, only those that the store
+        was set up with, or only those that deliveries added."""
+        folders = [f"{self.root}/loads/{c.load}/{table}" for c in self._commits(spark) if given in (None, c.given)]
+        schema = _SCHEMAS[table]
+        return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
     def nodes(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, "nodes", NODES)
+        return self.read(spark, "nodes")
 
     def runs(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, "runs", RUNS)
-
-    def all_facts(self, spark: SparkSession) -> DataFrame:
-        """Every stored fact, leftovers of failed loads included."""
-        return self._read(spark, "facts", FACTS)
+        return self.read(spark, "runs")
 
     def facts(self, spark: SparkSession) -> DataFrame:
-        """Visible facts: those whose run row exists."""
-        return self.all_facts(spark).join(self.runs(spark).select("run_id"), "run_id", "left_semi")
-
-    def write_facts(self, facts: DataFrame) -> None:
-        """Replace the run_id folders present in ``facts``, keep the others."""
-        write_by_run(facts, self.path("facts"), dynamic=True)
+        return self.read(spark, "facts").select(*FACTS.fieldNames())
+
+    def largest_ids(self, spark: SparkSession) -> dict[str, int]:
+        """The largest id of each table, 0 if it is empty."""
+        commits = self._commits(spark)
+        return {t: max((c[t] for c in commits), default=0) for t in _SCHEMAS}
+
+    def add(self, spark: SparkSession, tables: dict[str, DataFrame], given: bool = False) -> str:
+        """Write new rows of all tables, then commit them; returns the load's name."""
+        load = uuid.uuid4().hex
+        record = {"load": load, "given": given}
+        for table, rows in tables.items():
+            path, schema = f"{self.root}/loads/{load}/{table}", _SCHEMAS[table]
+            rows.select(*schema.fieldNames()).write.parquet(path)
+            record[table] = spark.read.schema(schema).parquet(path).agg(F.max(_IDS[table])).first()[0] or 0
+        write_text_file(spark, f"{self.root}/commits/{load}.json", json.dumps(record))
+        return load
 
     def seed(self, nodes: DataFrame, runs: DataFrame, facts: DataFrame) -> None:
-        """Initialise the store from existing tables."""
-        self.write_facts(facts)
-        nodes.select(*[f.name for f in NODES.fields]).write.mode("overwrite").parquet(self.path("nodes"))
-        runs.select(*[f.name for f in RUNS.fields]).write.mode("overwrite").parquet(self.path("runs"))
-
-
-def plan_star_load(results: DataFrame, nodes: DataFrame, runs: DataFrame,
-                   all_facts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(new runs, new nodes, numbered results) of a delivery, without writing.
-
-    Each seq counts once and null codes are skipped.  Runs (set_id, run_at)
-    already registered are skipped whole.  New runs are numbered after the
-    largest run_id by smallest seq; unknown hosts become nodes numbered
-    after the largest node_id by smallest seq with that row's label; results
-    get ``fact_id`` after the largest fact id in seq order.  Fact ids of
-    leftover folders beyond the last registered run are ignored, because a
-    retry reuses those run ids and replaces the folders.
-    """
+        """Set the store up with existing tables."""
+        self.add(nodes.sparkSession, {"nodes": nodes, "runs": runs, "facts": facts.withColumn(
+            "seq", F.lit(None).cast("long"))}, given=True)
+
+
+def not_loaded(results: DataFrame, store: StarStore) -> DataFrame:
+    """Results that count and are not in the store: one row for each ``seq``,
+    no null codes, no run that was given complete.  Of the stored facts, only
+    the delivery's range of ``seq`` is read."""
+    spark = results.sparkSession
     r = dedupe_results(results).where(F.col("result_code").isNotNull())
-    r = r.join(runs.select("set_id", "run_at"), ["set_id", "run_at"], "left_anti")
-    last_run = max_key(runs, "run_id")
-    found = r.groupBy("set_id", "run_at").agg(F.min("seq").alias("_first"))
-    new_runs = assign_ids(found, "_first", last_run, name="run_id").select("run_id", "set_id", "run_at")
-    first = r.groupBy("host").agg(F.min("seq").alias("_first"),
-                                  F.min_by(F.col("label"), F.col("seq")).alias("label"))
-    unknown = first.join(nodes.select("host"), "host", "left_anti")
-    new_nodes = (assign_ids(unknown, "_first", max_key(nodes, "node_id"), name="node_id")
-                 .select("node_id", "host", "label"))
-    kept_facts = all_facts.where(F.col("run_id") <= last_run)
-    numbered = assign_ids(r, "seq", max_key(kept_facts, "id"), name="fact_id")
-    return new_runs, new_nodes, numbered
-
-
-def facts_for(numbered: DataFrame, nodes: DataFrame, new_nodes: DataFrame,
-              new_runs: DataFrame) -> DataFrame:
-    """Numbered results keyed by node (existing or new) and new run."""
-    keys = node_keys(nodes).unionByName(new_nodes.select("host", "node_id"))
-    return (numbered.select("fact_id", "set_id", "run_at", "host", "port", "result_code")
-            .join(keys, "host").join(new_runs, ["set_id", "run_at"])
-            .select("fact_id", "node_id", "run_id", "host", "set_id", "run_at", "port",
-                    is_open_from_code("result_code").alias("is_open")))
+    r = r.join(store.read(spark, "runs", given=True).select("set_id", "run_at"), ["set_id", "run_at"], "left_anti")
+    low, high = results.agg(F.min("seq"), F.max("seq")).first()
+    if low is None:
+        return r
+    loaded = store.read(spark, "facts", given=False).where(F.col("seq").between(low, high)).select("seq")
+    return r.join(loaded, "seq", "left_anti")
 
 
 def load_star(results: DataFrame, store: StarStore) -> DataFrame:
-    """Load a delivery into the store; return the facts it added (with
-    host, set_id and run_at), read back from the store."""
+    """Load a delivery into the store; return the facts it added (with host,
+    set_id and run_at), read back from the store.
+
+    New runs and hosts are numbered by their smallest ``seq`` after the largest
+    id, facts in the order of ``seq``.  A new host keeps the label of its first
+    row.  A delivery without new results adds nothing.
+    """
     spark = results.sparkSession
     checkpoint_root(spark)
-    nodes = store.nodes(spark)
-    new_runs, new_nodes, numbered = plan_star_load(
-        results, nodes, store.runs(spark), store.all_facts(spark))
-    # Materialise everything the writes below would otherwise re-derive from
-    # the tables they change.  The dimension deltas are small; the numbered
-    # results are checkpointed once so that the fact write does not read
-    # the fact table it replaces folders of.
-    new_runs = new_runs.checkpoint()
-    new_nodes = new_nodes.checkpoint()
-    numbered = numbered.checkpoint()
-    new_facts = facts_for(numbered, nodes, new_nodes, new_runs)
-    store.write_facts(new_facts.select(F.col("fact_id").alias("id"), "node_id", "run_id", "port",
-                                       "is_open"))
-    new_nodes.write.mode("append").parquet(store.path("nodes"))
-    new_runs.write.mode("append").parquet(store.path("runs"))
-    added = store.facts(spark).join(new_runs.select("run_id"), "run_id", "left_semi")
-    return (added.join(store.nodes(spark).select("node_id", "host"), "node_id")
-            .join(store.runs(spark), "run_id")
-            .select(F.col("id").alias("fact_id"), "node_id", "run_id", "host", "set_id", "run_at",
-                    "port", "is_open"))
+    last = {t: F.lit(n).cast("long") for t, n in store.largest_ids(spark).items()}
+    numbered = assign_ids(not_loaded(results, store), "seq", last["facts"], name="id").checkpoint()
+    nodes, runs = store.nodes(spark), store.read(spark, "runs", given=False)
+
+    first = numbered.groupBy("set_id", "run_at").agg(F.min("seq").alias("_first"))
+    first = first.join(runs.select("set_id", "run_at"), ["set_id", "run_at"], "left_anti")
+    new_runs = assign_ids(first, "_first", last["runs"], name="run_id").select("run_id", "set_id", "run_at").checkpoint()
+    first = numbered.groupBy("host").agg(F.min("seq").alias("_first"), F.min_by("label", "seq").alias("label"))
+    first = first.join(nodes.select("host"), "host", "left_anti")
+    new_nodes = assign_ids(first, "_first", last["nodes"], name="node_id").select("node_id", "host", "label").checkpoint()
+
+    keys = node_keys(nodes).select("host", "node_id").unionByName(new_nodes.select("host", "node_id"))
+    every_run = runs.unionByName(new_runs)
+    facts = (numbered.join(keys, "host").join(every_run, ["set_id", "run_at"])
+             .withColumn("is_open", is_open_from_code("result_code")))
+    if numbered.isEmpty():
+        added = spark.createDataFrame([], _STORED_FACTS)
+    else:
+        load = store.add(spark, {"nodes": new_nodes, "runs": new_runs, "facts": facts})
+        added = spark.read.schema(_STORED_FACTS).parquet(f"{store.root}/loads/{load}/facts")
+    return (added.join(store.nodes(spark).select("node_id", "host"), "node_id").join(store.runs(spark), "run_id")
+            .select(F.col("id").alias("fact_id"), "node_id", "run_id", "host", "set_id", "run_at", "port", "is_open"))
 
 
 def ingest_runs(results: DataFrame, root: str) -> DataFrame:

@@ -6,6 +6,9 @@ import glob
 import os
 from datetime import datetime
 
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from portpulse.operators import intervals as iv
@@ -59,15 +62,37 @@ def test_star_load_numbers_and_replays(spark, tmp_dir):
     assert (rows(store.facts(spark)), rows(store.nodes(spark)), rows(store.runs(spark))) == before
 
 
-def test_failed_star_load_is_invisible_and_retry_replaces_it(spark, tmp_dir):
+@pytest.mark.parametrize("fail_at", range(4))
+def test_failed_star_load_leaves_nothing_visible(spark, tmp_dir, monkeypatch, fail_at):
     store = _seeded(spark, tmp_dir)
-    # A crashed attempt left facts for run 2 but never wrote its run row.
-    store.write_facts(spark.createDataFrame([(99, 1, 2, 22, False)], FACTS))
-    assert store.facts(spark).count() == 1
-    load_star(_results(spark), store)
-    facts = store.facts(spark)
-    assert facts.where(F.col("id") == 99).count() == 0
-    assert facts.count() == 5
+    before = [rows(store.read(spark, t)) for t in ("nodes", "runs", "facts")]
+    write, calls = DataFrameWriter.parquet, []
+
+    def failing(self, path, *args, **kwargs):
+        calls.append(path)
+        if len(calls) > fail_at:
+            raise OSError("made up for the test: the disk is full")
+        return write(self, path, *args, **kwargs)
+
+    def no_commit(*_):
+        raise OSError("made up for the test: no commit")
+
+    with monkeypatch.context() as m:
+        m.setattr(DataFrameWriter, "parquet", failing)
+        m.setattr("portpulse.sinks.star_store.write_text_file", no_commit)
+        with pytest.raises(OSError):
+            load_star(_results(spark), store)
+    assert [rows(store.read(spark, t)) for t in ("nodes", "runs", "facts")] == before
+    assert load_star(_results(spark), store).count() == 4
+
+
+def test_run_split_over_two_loads_loses_nothing(spark, tmp_dir):
+    whole, parts = _seeded(spark, f"{tmp_dir}/one"), _seeded(spark, f"{tmp_dir}/two")
+    load_star(_results(spark), whole)
+    for part in (F.col("seq") < 2, F.col("seq") <= 4, F.col("seq") >= 4):
+        load_star(_results(spark).where(part), parts)
+    for table in ("nodes", "runs", "facts"):
+        assert rows(parts.read(spark, table)) == rows(whole.read(spark, table))
 
 
 def test_incremental_merge_equals_full_totals_and_is_idempotent(spark, tmp_dir):
@@ -97,13 +122,29 @@ def test_archive_rewrites_only_given_days(spark, tmp_dir):
 
 
 def test_compaction_keeps_rows(spark, tmp_dir):
-    facts = spark.createDataFrame([(i, 1, i % 7, 80, i % 2 == 0) for i in range(200)], FACTS)
+    facts = spark.createDataFrame([(i, 1, i % 97, 80, i % 2 == 0) for i in range(2000)], FACTS)
     archive.store_facts_by_run(facts, f"{tmp_dir}/by_run")
-    archive.compact_facts(spark, f"{tmp_dir}/by_run", f"{tmp_dir}/compact")
-    before = len(glob.glob(f"{tmp_dir}/by_run/*/*.parquet"))
-    after = len(glob.glob(f"{tmp_dir}/compact/*/*.parquet"))
-    assert after <= before
+    size, before = archive.folder_size(spark, f"{tmp_dir}/by_run")
+    archive.compact_facts(spark, f"{tmp_dir}/by_run", f"{tmp_dir}/compact", target_file_bytes=size // 4)
+    files = glob.glob(f"{tmp_dir}/compact/*.parquet")
+    assert 2 <= len(files) <= 6 and before > 90
     assert rows(archive.read_facts_by_run(spark, f"{tmp_dir}/compact")) == rows(facts)
+    ranges = sorted(pq.read_table(f)["run_id"].to_pylist() for f in files)
+    assert all(r == sorted(r) for r in ranges)
+    assert all(a[-1] <= b[0] for a, b in zip(ranges, ranges[1:]))  # a run's rows are in one or two files
+
+
+def test_csv_export_has_one_header(spark, tmp_dir):
+    facts = spark.createDataFrame([(i, 1, 2, None if i == 3 else 80, i % 2 == 0) for i in range(500)], FACTS)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        export.export_csv(facts.repartition(5), f"{tmp_dir}/csv")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = sorted(glob.glob(f"{tmp_dir}/csv/part-*"))
+    text = "".join(open(p).read() for p in parts).splitlines()
+    assert len(parts) > 1 and text[0] == "idlog,idNode,idTimestamp,port,isOpen" and text.count(text[0]) == 1
+    assert rows(export.read_csv_export(spark, f"{tmp_dir}/csv")) == rows(export.fact_listing(facts))
 
 
 def test_html_export(spark, tmp_dir):
