@@ -150,14 +150,14 @@ def interval_totals(log: DataFrame, duration_mode: str = "exact", keys: Sequence
     non-empty bucket from a per-bucket summary.
     """
     keys = list(keys)
-    bucket, neg_us = "_bucket", "_neg_us"
+    series, bucket, neg_us = "_series", "_bucket", "_neg_us"
     count = F.sum(weight) if weight else F.count(F.lit(1))
     groups = (log.groupBy(*keys, time, label, "is_open").agg(count.cast("long").alias("n"))
-              .withColumn(bucket, time_bucket(time))
+              .withColumn(series, F.struct(*keys)).withColumn(bucket, time_bucket(time))
               .withColumn(neg_us, -wall_micros(time)))
     # Every window below shares the (series, bucket) partitioning, so the
     # groups are exchanged once.  Descending time puts later instants first.
-    in_bucket = Window.partitionBy(*keys, bucket)
+    in_bucket = Window.partitionBy(series, bucket)
     desc = in_bucket.orderBy(neg_us)
     at_instant = desc.rangeBetween(Window.currentRow, Window.currentRow)
     open_n = F.sum(F.when(F.col("is_open"), F.col("n")).otherwise(F.lit(0))).over(at_instant)
@@ -170,18 +170,15 @@ def interval_totals(log: DataFrame, duration_mode: str = "exact", keys: Sequence
     # One row per non-empty (series, bucket): its first instant, then the
     # first instant of the series' next non-empty bucket.
     firsts = (groups.where(F.col(neg_us) == F.col("_first_neg"))
-              .groupBy(*keys, bucket)
+              .groupBy(series, bucket)
               .agg(F.first(time).alias("_ft"), F.first("_o").alias("_fo"), F.first("_c").alias("_fc")))
-    nb = Window.partitionBy(*keys).orderBy(bucket)
+    nb = Window.partitionBy(series).orderBy(bucket)
     summary = firsts.select(
-        *[F.col(k).alias(f"_s_{k}") for k in keys], F.col(bucket).alias("_s_bucket"),
+        series, bucket,
         F.lead(F.struct(F.col("_ft").alias("t"), F.col("_fo").alias("o"), F.col("_fc").alias("c")))
         .over(nb).alias("_next_bucket"))
-    # Null-safe equality keeps the optimizer from adding filters to one side
-    # only, so both sides share the aggregation's exchange.
-    cond = [groups[k].eqNullSafe(summary[f"_s_{k}"]) for k in keys]
-    cond.append(groups[bucket].eqNullSafe(summary["_s_bucket"]))
-    joined = groups.join(summary, cond, "left")
+    # A struct of keys is never null, so plain equality keeps the windows' partitioning.
+    joined = groups.join(summary, [series, bucket], "left")
     nxt = F.coalesce(F.col("_next_in"), F.col("_next_bucket"))
     joined = (joined.select(*keys, label, "is_open", "n", time, nxt.alias("_next"))
               .where(F.col("_next").isNotNull()))

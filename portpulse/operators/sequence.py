@@ -4,7 +4,7 @@ A plain ``Window.partitionBy(series).orderBy(time)`` sorts every row of a
 series inside a single task, so one hot endpoint (a gateway probed far more
 often than the rest, or a key holding a large share of the table) becomes the
 straggler of the whole job.  ``scan_series`` splits each series into ordered
-buckets (by default one per hour of the order column), evaluates lead, lag
+buckets (by default one per day of the order column), evaluates lead, lag
 and running aggregates inside each (series, bucket) partition, and repairs the
 bucket edges from a per-bucket summary.  That summary has one row per
 non-empty bucket, so its size is bounded by the time span covered, not by
@@ -24,11 +24,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "_scan_bucket"
+_SERIES = "_scan_series"
 
 _RUNNING = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
-def time_bucket(t, hours: int = 1) -> Column:
+def time_bucket(t, hours: int = 24) -> Column:
     """Index of the ``hours``-wide wall-clock bucket of a timestamp.
 
     Built from the date and hour fields of the value itself, so no time zone
@@ -67,7 +68,7 @@ def scan_series(df: DataFrame, keys: Sequence[str], order: str, *,
       or 'min' over all earlier rows of the series (and the row itself when
       inclusive).  Sums of nothing are 0; max/min of nothing are null.
     * ``bucket``: a column, monotonic in ``order``, that cuts a series into
-      ordered pieces; defaults to the hour of a timestamp ``order``.
+      ordered pieces; defaults to the day of a timestamp ``order``.
 
     Plan: one exchange on (keys, bucket) feeds a sorted window.  A grouped
     aggregate (combined map-side) gives one summary row per non-empty
@@ -77,8 +78,11 @@ def scan_series(df: DataFrame, keys: Sequence[str], order: str, *,
     keys = list(keys)
     nexts = list(dict.fromkeys([order, *lead])) if lead else []
     prevs = list(dict.fromkeys([order, *lag])) if lag else []
-    x = df.withColumn(_BUCKET, bucket if bucket is not None else time_bucket(order))
-    w = Window.partitionBy(*keys, _BUCKET).orderBy(order)
+    # One struct names a series.  It is never null itself, so plain equality
+    # joins null keys too and the join needs no exchange of its own.
+    x = (df.withColumn(_BUCKET, bucket if bucket is not None else time_bucket(order))
+         .withColumn(_SERIES, F.struct(*keys) if keys else F.lit(0)))
+    w = Window.partitionBy(_SERIES, _BUCKET).orderBy(order)
     within = [F.lead(order).over(w).alias("_in_next"), F.lag(order).over(w).alias("_in_prev")]
     within += [F.lead(c).over(w).alias(f"_in_next_{c}") for c in nexts if c != order]
     within += [F.lag(c).over(w).alias(f"_in_prev_{c}") for c in prevs if c != order]
@@ -95,8 +99,8 @@ def scan_series(df: DataFrame, keys: Sequence[str], order: str, *,
     edge_aggs = [F.min_by(F.col(c), F.col(order)).alias(f"_f_{c}") for c in nexts]
     edge_aggs += [F.max_by(F.col(c), F.col(order)).alias(f"_l_{c}") for c in prevs]
     edge_aggs += [_RUNNING[kind](col).alias(f"_tot_{name}") for name, kind, col, _ in running]
-    summary = x.groupBy(*keys, _BUCKET).agg(*edge_aggs)
-    ws = Window.partitionBy(*keys).orderBy(_BUCKET) if keys else Window.orderBy(_BUCKET)
+    summary = x.groupBy(_SERIES, _BUCKET).agg(*edge_aggs)
+    ws = Window.partitionBy(_SERIES).orderBy(_BUCKET)
     carried = []
     if nexts:
         carried.append(F.lead(F.struct(*[F.col(f"_f_{c}").alias(c) for c in nexts])).over(ws).alias("_nb"))
@@ -105,13 +109,8 @@ def scan_series(df: DataFrame, keys: Sequence[str], order: str, *,
     for name, kind, _, _ in running:
         carried.append(_RUNNING[kind](f"_tot_{name}")
                        .over(ws.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_carry_{name}"))
-    summary = summary.select(*[F.col(k).alias(f"_s_{k}") for k in keys],
-                             F.col(_BUCKET).alias("_s_bucket"), *carried)
-    # Null-safe equality keeps the optimizer from filtering one side only, so
-    # both sides can share the exchanges below the window.
-    cond = [x[k].eqNullSafe(summary[f"_s_{k}"]) for k in keys]
-    cond.append(x[_BUCKET].eqNullSafe(summary["_s_bucket"]))
-    x = x.join(summary, cond, "left")
+    summary = summary.select(_SERIES, _BUCKET, *carried)
+    x = x.join(summary, [_SERIES, _BUCKET], "left")
 
     out = [F.col(c) for c in df.columns]
     for c in nexts:

@@ -27,8 +27,8 @@ def cross_targets(inventory: DataFrame, port_list: DataFrame) -> DataFrame:
     """
     counted = port_list.groupBy("port").agg(F.count("*").cast("int").alias("n"))
     ports = counted.select(F.sort_array(F.collect_list(F.struct("port", "n")))).scalar()
-    repeated = F.flatten(F.transform(ports, lambda p: F.array_repeat(p["port"], p["n"])))
-    return inventory.select(*INVENTORY_COLS, F.explode(repeated).alias("port"))
+    return (inventory.select(*INVENTORY_COLS, F.inline(ports))
+            .select(*INVENTORY_COLS, F.explode(F.array_repeat("port", F.col("n"))).alias("port")))
 
 
 def port_sweep_targets(inventory: DataFrame, lo: int = 1, hi: int = 1024) -> DataFrame:

@@ -27,3 +27,20 @@ def test_status_reads_four_columns(spark, small):
     log = spark.read.parquet(f"{small}/probe_log.parquet")
     plan = _plan(ep.current_status(log))
     assert "ReadSchema: struct<host:string,port:int,is_open:boolean,observed_at:timestamp_ntz>" in plan
+
+
+def test_series_join_needs_no_exchange_of_its_own(spark, small):
+    """Totals shuffle the log for its groups and for their windows; what else
+    is exchanged comes from the per-bucket summary and the final sums."""
+    from portpulse.operators.intervals import interval_totals
+    from portpulse.sources.tables import read_table
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = interval_totals(read_table(spark, small, "probe_log"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joined = plan[:plan.index("SortMergeJoin")].count("Exchange hashpartitioning")
+    left = plan[plan.index("SortMergeJoin"):].splitlines()[1:4]
+    assert joined == 1 and not any("Exchange" in line for line in left)

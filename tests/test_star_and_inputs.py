@@ -158,3 +158,30 @@ def test_co_failing_pairs_blocks_equal_brute_force(spark):
     for block_size in (1000, 4, 1):
         got = sorted(tuple(r) for r in rs.co_failing_pairs(res, 3, block_size=block_size).collect())
         assert got == want
+
+
+def test_connected_components_far_ends_smallest(spark):
+    """A chain whose two smallest names are at its ends and grow to the middle."""
+    names = [f"h{min(i, 1200 - i) * 2 + (i > 600):05d}" for i in range(1201)]
+    chain = spark.createDataFrame(list(zip(names, names[1:])), "a string, b string").coalesce(1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")  # few rows, many rounds
+    try:
+        comp = connected_components(chain, "a", "b").cache()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert comp.count() == 1201 and [r.component for r in comp.select("component").distinct().collect()] == ["h00000"]
+
+
+def test_time_texts_end_where_they_should(spark):
+    texts = ["2025-06-05 15:04:05", "2025-06-05 15:04:60", "2025-06-05 15:04:05\n", "June 05, 2025 03:04PM\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    assert [r.p is not None for r in df.select(parse_timestamp("s").alias("p")).collect()] == [True, False, False, False]
+
+
+def test_shared_port_list_keeps_repeats(spark):
+    from portpulse.operators.targets import cross_targets
+
+    inventory = spark.createDataFrame([(1, 1, "a", None, [1])], "pos long, set_id int, host string, label string, ports array<int>")
+    ports = spark.createDataFrame([(80, "x"), (22, "y"), (80, "z")], "port int, service string")
+    assert sorted(r.port for r in cross_targets(inventory, ports).collect()) == [22, 80, 80]
