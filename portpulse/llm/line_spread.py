@@ -20,6 +20,8 @@ MIN_SITES = 10
 MIN_WORDS = 4
 #: Registers of a sketch, as a power of two: a standard error of 3 %.
 SKETCH_BITS = 10
+#: The rows of one line are dealt over so many tasks.
+PARTS = 32
 #: Estimates within so many standard errors of the threshold are counted exactly.
 DOUBT = 4
 
@@ -35,20 +37,31 @@ def line_hashes(text: str | Column, min_words: int) -> Column:
         _words(x) >= min_words, F.xxhash64(F.regexp_replace(x, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", ""))))
 
 
+def _occurrences(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``lines`` whose line is ``wanted``, a common line's rows in ``PARTS`` tasks.
+
+    Since the rows don't meet by line alone, an aggregation combines them in place first.
+    """
+    dealt = wanted.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return lines.join(dealt, ["line", "part"], "left_semi").select("line", "site")
+
+
 def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES, bits: int = SKETCH_BITS) -> DataFrame:
     """Hashes ``line`` that occur on ``min_sites`` or more values of ``site``.
 
-    A missing site counts as one site.
+    A missing site counts as one site.  The other columns of ``lines`` only
+    spread the rows of a common line over tasks.
     """
-    lines = lines.select("line", F.coalesce(F.col("site").cast("string"), F.lit("\0")).alias("site"))
+    lines = lines.select("line", F.coalesce(F.col("site").cast("string"), F.lit("\0")).alias("site"),
+                         F.pmod(F.xxhash64(*lines.columns), F.lit(PARTS)).cast("int").alias("part"))
     # A line on n sites occurs n times, so rarer lines need no sketch.
     frequent = lines.groupBy("line").count().where(F.col("count") >= min_sites).select("line")
-    sketched = (lines.join(frequent, "line", "left_semi").groupBy("line")
+    sketched = (_occurrences(lines, frequent).groupBy("line")
                 .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", bits)).alias("sites")).checkpoint())
     margin = DOUBT * 1.04 / 2 ** (bits / 2)
     certain = sketched.where(F.col("sites") > min_sites * (1 + margin)).select("line")
     doubtful = sketched.where(F.col("sites").between(min_sites * (1 - margin), min_sites * (1 + margin)))
-    exact = (lines.join(doubtful, "line", "left_semi").distinct().groupBy("line").count()
+    exact = (_occurrences(lines, doubtful).distinct().groupBy("line").count()
              .where(F.col("count") >= min_sites).select("line"))
     return certain.unionByName(exact)
 
