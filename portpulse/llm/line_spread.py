@@ -80,6 +80,7 @@ def without_spread_lines(docs: DataFrame, site: str = "source", text: str = "tex
     name = [F.coalesce(F.col(id_column).cast("string"), F.lit("")), F.xxhash64(text)]
     at = docs.select(*[x.alias(f"_k{i}") for i, x in enumerate(name)], F.col(site).alias("site"),
                      F.posexplode(line_hashes(text, min_words)).alias("pos", "line")).where("line is not null")
+    at = at.checkpoint()  # a few numbers for each line, read four times; hashing the texts costs far more
     spread = spread_lines(at, min_sites).checkpoint()
     cuts = (at.join(spread, "line", "left_semi").groupBy("_k0", "_k1")
             .agg(F.array_sort(F.collect_set("pos")).alias("_cuts")))
