@@ -64,6 +64,7 @@ class PieceCoder:
     """Encoder and decoder for one model file."""
 
     def __init__(self, model_file: str):
+        from ahocorasick import Automaton
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
@@ -88,6 +89,11 @@ class PieceCoder:
         self.is_byte = np.zeros(n, bool)
         self.is_byte[self.byte] = True
         self.reach = max(map(len, self.id))
+        self.ends = Automaton()  # finds the longer pieces that end at each position
+        for piece in self.id:
+            if len(piece) > 1:
+                self.ends.add_word(piece, piece)
+        self.ends.make_automaton()
         self.kind = np.dtype(np.uint16 if n <= 1 << 16 else np.uint32)
         # No piece runs from a word into the next one's space sign.
         self.splits = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.id) and "\n" not in "".join(self.id)
@@ -133,23 +139,19 @@ class PieceCoder:
     def _extend(self, text: str, last: list[str]) -> None:
         """Add the last piece of the path to each further position of ``text``;
         ``last`` ends at the position before."""
-        ids, pairs, reach = self.id, self._pairs, self.reach
-        for end in range(len(last), len(text) + 1):
-            for start in range(max(0, end - reach), end - 1):
-                piece = text[start:end]
-                if piece in ids:
-                    key = last[start], piece
-                    fits = pairs.get(key)
-                    if fits is None:
-                        if len(pairs) >= REMEMBERED:
-                            pairs.clear()
-                        fits = pairs[key] = bool(self._halves(piece)) and (
-                            not key[0] or self._may_follow(*key))
-                    if fits:
-                        break
-            else:
-                piece = text[end - 1]
-            last.append(piece)
+        pairs, settled = self._pairs, len(last) - 1
+        last.extend(text[settled:])  # a single character, unless a longer piece fits
+        for at, piece in self.ends.iter(text, max(0, settled + 1 - self.reach)):
+            if at < settled:
+                continue
+            key = last[at + 1 - len(piece)], piece
+            fits = pairs.get(key)
+            if fits is None:
+                if len(pairs) >= REMEMBERED:
+                    pairs.clear()
+                fits = pairs[key] = bool(self._halves(piece)) and (not key[0] or self._may_follow(*key))
+            if fits:
+                last[at + 1], settled = piece, at + 1
 
     def _stretch(self, text: str) -> bytes:
         """Packed ids of a stretch that nothing before or after it changes."""
