@@ -49,9 +49,10 @@ SENTENCES = {
                 r"free software foundation either version (?P<version2>[123](\.[01])?) of the license or at your "
                 r"option any later version",
     "mpl_2": r"this source code form is subject to the terms of the mozilla public license v 2 0",
-    "cc_by": r"(this (work|text|page|article) is )?(released|licensed|available) under a? ?(the )?creative commons "
-             r"(?P<kind>attribution([ -](sharealike|noncommercial|noderivatives|noderivs))*) "
-             r"(?P<version3>[1-4] ?[05])( (international|unported|generic))?( license)?",
+    "cc_by": r"(this (work|text|page|article|document|file) is )?(released|licensed|distributed|available) under "
+             r"(an? |the )?(terms of the )?(creative commons|cc)( |-)(?P<kind>(attribution|by)"
+             r"(( |-)(sharealike|noncommercial|non-commercial|noderivatives|noderivs|nc|sa|nd))*)"
+             r"(( |-)(?P<version3>[1-4]\.[05]))?( (international|unported|generic))?( licen[cs]e)?",
     "unlicense": r"this is free and unencumbered software released into the public domain",
     "spdx": r"spdx-license-identifier (?P<id>[a-z0-9.+-]+)( .*)?",
 }
@@ -73,6 +74,7 @@ RULES = {
     ("unlicense",): "Unlicense",
 }
 _FAMILY = {"": "GPL", "lesser ": "LGPL", "library ": "LGPL", "affero ": "AGPL"}
+_CC_PART = {"attribution": "BY", "share": "SA", "noncomm": "NC", "non-comm": "NC", "noder": "ND"}
 _KNOWN = [(name, re.compile(pattern)) for name, pattern in SENTENCES.items()]
 #: Every known sentence has one of these; a text without them has no notice.
 _HINT = re.compile(rb"licen[cs]e|permission|redistribution|free software|unencumbered|software is provided", re.I)
@@ -126,9 +128,8 @@ def _detail(name: str, match: re.Match) -> str:
         version = g["version2"] if "." in g["version2"] else g["version2"] + ".0"
         return f"{_FAMILY[g['family2'] or '']}-{version}-or-later"
     if name == "cc_by":
-        short = {"attribution": "BY", "sharealike": "SA", "noncommercial": "NC"}
-        parts = [short.get(p, "ND") for p in re.split("[ -]", g["kind"])]
-        return f"CC-{'-'.join(parts)}-{g['version3'][0]}.{g['version3'][-1]}"
+        parts = re.findall("attribution|by|share|sa|noncomm|non-comm|nc|noder|nd", g["kind"])
+        return "-".join(["CC", *[_CC_PART.get(p, p.upper()) for p in parts], *filter(None, [g["version3"]])])
     return _SPELLED.get(g.get("id"), g.get("id") or "")
 
 

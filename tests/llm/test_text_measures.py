@@ -111,3 +111,14 @@ def test_licences():
              "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0-only"]}
     for text, want in cases.items():
         assert licences.licences(licences.known_sentences(text)) == want, text
+
+
+def test_creative_commons_notices():
+    cases = {"Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "This work is licensed under CC BY 4.0.": "CC-BY-4.0",
+             "Licensed under CC-BY-SA-3.0.": "CC-BY-SA-3.0", "This page is licensed under CC BY-SA.": "CC-BY-SA",
+             "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+             "This work is licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 2.5 Generic "
+             "License.": "CC-BY-NC-SA-2.5",
+             "Licensed under Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported.": "CC-BY-NC-ND-3.0"}
+    for text, want in cases.items():
+        assert licences.licences(licences.known_sentences(text)) == [want], text
