@@ -1,10 +1,11 @@
 """Remove boilerplate lines: those that stand on many distinct sites.
 
 How often a line occurs says little, since one site may repeat it on every
-page.  The spread is the number of distinct sites a line occurs on.  It is
-estimated for every line by a HyperLogLog sketch per line hash, merged by
-aggregation; only lines whose estimate is too near the threshold to decide
-get an exact distinct count.
+page.  Nor does its length: menu entries are short, and a line of Chinese or
+Japanese has no spaces.  The spread is the number of distinct sites a line
+occurs on.  It is estimated for every line by a HyperLogLog sketch per line
+hash, merged by aggregation; only lines whose estimate is too near the
+threshold to decide get an exact distinct count.
 """
 
 from __future__ import annotations
@@ -16,8 +17,6 @@ from portpulse.session import checkpoint_root
 
 #: A line on this many sites or more is boilerplate.
 MIN_SITES = 10
-#: Shorter lines ("Yes.", "Read more") are ordinary language on any site.
-MIN_WORDS = 4
 #: Registers of a sketch, as a power of two: a standard error of 3 %.
 SKETCH_BITS = 10
 #: The rows of one line are dealt over so many tasks.
@@ -26,15 +25,12 @@ PARTS = 32
 DOUBT = 4
 
 
-def _words(line: Column) -> Column:
-    return F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
-
-
-def line_hashes(text: str | Column, min_words: int) -> Column:
+def line_hashes(text: str | Column) -> Column:
     """Hash of each \\n-separated line, without the white space around it;
-    null for a line of fewer than ``min_words`` words."""
+    null for a line of white space only."""
     return F.transform(F.split(text, "\n", -1), lambda x: F.when(
-        _words(x) >= min_words, F.xxhash64(F.regexp_replace(x, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", ""))))
+        F.rlike(x, F.lit(r"[^\x20\x09-\x0D]")),
+        F.xxhash64(F.regexp_replace(x, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", ""))))
 
 
 def _occurrences(lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -68,7 +64,7 @@ def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES, bits: int = SKETC
 
 def without_spread_lines(docs: DataFrame, site: str = "source", text: str = "text",
                          id_column: str = "doc_id", min_sites: int = MIN_SITES,
-                         min_words: int = MIN_WORDS, removed: str | None = None) -> DataFrame:
+                         removed: str | None = None) -> DataFrame:
     """``docs`` with boilerplate lines cut from the texts.
 
     All occurrences go; other lines keep their order and bytes.  A text that
@@ -79,7 +75,7 @@ def without_spread_lines(docs: DataFrame, site: str = "source", text: str = "tex
     # Rows with the same id and text lose the same lines, so this names a row well enough.
     name = [F.coalesce(F.col(id_column).cast("string"), F.lit("")), F.xxhash64(text)]
     at = docs.select(*[x.alias(f"_k{i}") for i, x in enumerate(name)], F.col(site).alias("site"),
-                     F.posexplode(line_hashes(text, min_words)).alias("pos", "line")).where("line is not null")
+                     F.posexplode(line_hashes(text)).alias("pos", "line")).where("line is not null")
     at = at.checkpoint()  # a few numbers for each line, read four times; hashing the texts costs far more
     spread = spread_lines(at, min_sites).checkpoint()
     cuts = (at.join(spread, "line", "left_semi").groupBy("_k0", "_k1")
