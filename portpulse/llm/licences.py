@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame
 
 from portpulse.llm.text_blocks import TextBlock, map_texts
 
-#: Known sentences: identifier and pattern over normalised words.
+#: What is left of a line or sentence.
+REST = r"[^\n\x1e]*"
+#: Known sentences: identifier and pattern over normalised words.  A space stands
+#: for any white space, line and sentence ends included.
 SENTENCES = {
     "apache_2": r"(this (work|file|project|software) is )?(released|licensed|distributed|available) under (the )?"
-                r"apache( software)? license,? version 2(\.0)?( the \"?license\"?)?",
+                r"apache( software)? license version 2(\.0)?( the license)?",
     "apache_not_except": r"you may not use this file except in compliance with the license",
     "apache_as_is": r"unless required by applicable law or agreed to in writing software distributed under the "
                     r"license is distributed on an as is basis without warranties or conditions of any kind "
@@ -25,10 +28,10 @@ SENTENCES = {
     "mit_name": r"(this (work|file|project|software|code) is )?(released|licensed|distributed|available) under "
                 r"(the )?(terms of the )?mit licen[cs]e",
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software and "
-                 r"associated documentation files the software to deal in the software without restriction .*",
+                 r"associated documentation files the software to deal in the software without restriction" + REST,
     "mit_notice": r"the above copyright notice and this permission notice shall be included in all copies or "
                   r"substantial portions of the software",
-    "as_is": r"(the|this) software is provided (\"?as is\"?|by the .* as is) .*",
+    "as_is": r"(the|this) software is provided (by the ((?!provided |as is )\S+ )+)?as is" + REST,
     "isc_grant": r"permission to use copy modify and or distribute this software for any purpose with or without fee "
                  r"is hereby granted provided that the above copyright notice and this permission notice appear in "
                  r"all copies",
@@ -39,12 +42,13 @@ SENTENCES = {
     "bsd_binary": r"((2|b) )?redistributions in binary form must reproduce the above copyright notice this list of "
                   r"conditions and the following disclaimer in the documentation and or other materials provided "
                   r"with the distribution",
-    "bsd_names": r"((3|c) )?neither the name of .* nor the names of its contributors may be used to endorse or promote "
-                 r"products derived from this software without specific prior written permission",
+    "bsd_names": r"((3|c) )?neither the name of ((?!neither |nor )\S+ )+nor the names of its contributors may "
+                 r"be used to endorse or promote products derived from this software without specific prior written "
+                 r"permission",
     "gpl_name": r"(this (work|file|project|software|program|library) is )?(released|licensed|distributed|available) "
-                r"under (the )?(terms of the )?gnu (?P<family>lesser |library |affero )?general public license,? "
+                r"under (the )?(terms of the )?gnu (?P<family>lesser |library |affero )?general public license "
                 r"version (?P<version>[123](\.[01])?)(?P<later> or( at your option any)? later( version)?)?",
-    "gpl_free": r"(this|.*) (program|library) is free software you can redistribute it and or modify it under the "
+    "gpl_free": REST + r"\b(program|library) is free software you can redistribute it and or modify it under the "
                 r"terms of the gnu (?P<family2>lesser |library |affero )?general public license as published by the "
                 r"free software foundation either version (?P<version2>[123](\.[01])?) of the license or at your "
                 r"option any later version",
@@ -54,7 +58,7 @@ SENTENCES = {
              r"(( |-)(sharealike|noncommercial|non-commercial|noderivatives|noderivs|nc|sa|nd))*)"
              r"(( |-)(?P<version3>[1-4]\.[05]))?( (international|unported|generic))?( licen[cs]e)?",
     "unlicense": r"this is free and unencumbered software released into the public domain",
-    "spdx": r"spdx-license-identifier (?P<id>[a-z0-9.+-]+)( .*)?",
+    "spdx": r"spdx-license-identifier[^\S\n]+(?P<id>[a-z0-9.+-]+)" + REST,
 }
 #: Licences by the sentences that make them, in order; the longest rule that matches wins.
 RULES = {
@@ -73,48 +77,37 @@ RULES = {
     ("mpl_2",): "MPL-2.0",
     ("unlicense",): "Unlicense",
 }
-_FAMILY = {"": "GPL", "lesser ": "LGPL", "library ": "LGPL", "affero ": "AGPL"}
+_FAMILY = {"": "GPL", "lesser": "LGPL", "library": "LGPL", "affero": "AGPL"}
 _CC_PART = {"attribution": "BY", "share": "SA", "noncomm": "NC", "non-comm": "NC", "noder": "ND"}
-_KNOWN = [(name, re.compile(pattern)) for name, pattern in SENTENCES.items()]
+#: A known sentence begins and ends at the start or end of a line or sentence.
+_KNOWN = re.compile(r"[\n\x1e][^\S\n\x1e]*(?:%s)(?=[^\S\n\x1e]*[\n\x1e])" % "|".join(
+    f"(?P<{name}>{pattern.replace(' ', chr(92) + 's+')})" for name, pattern in SENTENCES.items()))
 #: Every known sentence has one of these; a text without them has no notice.
 _HINT = re.compile(rb"licen[cs]e|permission|redistribution|free software|unencumbered|software is provided", re.I)
-_MARGIN = re.compile(r"^[ \t]*(?://+|/?\*+/?|#+|--|;+|%+|>)?[ \t]*")
-_END = re.compile(r"(?<!Identifier:)(?<=[.!?:;])(?=\s|$)")
+_MARGIN = re.compile(r"^[ \t]*(?://+|/?\*+/?|#+|--|;+|%+|>)", re.M)
+_MARKS = re.compile(r"[\"'“”‘’(),/*]+")
+_END = re.compile(r"[:;!?]+|\.+(?=\s)")
 _SPELLED = {x.lower(): x for x in RULES.values()}
 
 
-def normalised(sentence: str) -> str:
-    """Lower case, single spaces, no quotes, brackets, commas or end marks."""
-    words = re.sub(r"[\"'“”‘’(),;:!?/*]+", " ", sentence.lower())
-    return re.sub(r"\s+", " ", re.sub(r"\.+(?=\s|$)", " ", words)).strip()
+def normalised(text: str) -> str:
+    """Lower case without comment margins, quotes, brackets and commas; each
+    sentence ends in \\x1e, and a line end stands before and after the text."""
+    return _END.sub("\x1e", _MARKS.sub(" ", _MARGIN.sub("", f"\n{text.lower()}\n")))
 
 
-def known_sentences(text: str, longest: int = 12) -> list[tuple[int, str, str]]:
+def known_sentences(text: str) -> list[tuple[int, str, str]]:
     """(line, identifier, detail) of each known sentence in order.
 
-    Sentences end at punctuation and may span up to ``longest`` lines.  Since
-    headings and table rows end without punctuation, a sentence may also begin
-    at the start of any of its lines.
+    Sentences may span lines.  Since headings, table rows and short notices
+    have no punctuation, a sentence may begin and end with any line.
     """
-    found, begun = [], []  # begun: pieces of the open sentence by line
-    for number, line in enumerate(text.split("\n")):
-        line = _MARGIN.sub("", line)
-        parts = _END.split(line)
-        for k, part in enumerate(parts):
-            begun.append((number, part))
-            if k == len(parts) - 1 and not part.rstrip().endswith((".", "!", "?", ":", ";")):
-                begun = begun[-longest:]
-                continue
-            for first in range(len(begun)):
-                sentence = normalised(" ".join(p for _, p in begun[first:]))
-                hit = next(((n, m) for n, p in _KNOWN if (m := p.fullmatch(sentence))), None)
-                if hit:
-                    found.append((begun[first][0], hit[0], _detail(*hit)))
-                    break
-            begun = []
-    sentence = normalised(" ".join(p for _, p in begun[-1:]))  # a last line without a full stop
-    if hit := next(((n, m) for n, p in _KNOWN if (m := p.fullmatch(sentence))), None):
-        found.append((begun[-1][0], hit[0], _detail(*hit)))
+    text, found, line, at = normalised(text), [], -1, 0
+    for match in _KNOWN.finditer(text):
+        name = next(n for n in SENTENCES if match[n] is not None)
+        line += text.count("\n", at, match.start(name))
+        at = match.start(name)
+        found.append((line, name, _detail(name, match)))
     return found
 
 
@@ -123,10 +116,10 @@ def _detail(name: str, match: re.Match) -> str:
     g = match.groupdict()
     if name == "gpl_name":
         version = g["version"] if "." in g["version"] else g["version"] + ".0"
-        return f"{_FAMILY[g['family'] or '']}-{version}-{'or-later' if g['later'] else 'only'}"
+        return f"{_FAMILY[(g['family'] or '').strip()]}-{version}-{'or-later' if g['later'] else 'only'}"
     if name == "gpl_free":
         version = g["version2"] if "." in g["version2"] else g["version2"] + ".0"
-        return f"{_FAMILY[g['family2'] or '']}-{version}-or-later"
+        return f"{_FAMILY[(g['family2'] or '').strip()]}-{version}-or-later"
     if name == "cc_by":
         parts = re.findall("attribution|by|share|sa|noncomm|non-comm|nc|noder|nd", g["kind"])
         return "-".join(["CC", *[_CC_PART.get(p, p.upper()) for p in parts], *filter(None, [g["version3"]])])

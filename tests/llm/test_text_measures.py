@@ -122,3 +122,15 @@ def test_creative_commons_notices():
              "Licensed under Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported.": "CC-BY-NC-ND-3.0"}
     for text, want in cases.items():
         assert licences.licences(licences.known_sentences(text)) == [want], text
+
+
+def test_notices_end_with_their_line():
+    long = "\n".join(["a line without an end mark"] * 40)
+    cases = {"Released under the MIT License\nSome other sentence.": ["MIT"],
+             f"SPDX-License-Identifier: ISC\n{long}\nThe end.": ["ISC"],
+             f"{long}\n// Licensed under the GNU General Public License, version 2\n// or later\n{long}":
+                 ["GPL-2.0-or-later"],
+             "SPDX-License-Identifier:\nnothing": [], "Released under the MIT License of old\ntimes": []}
+    for text, want in cases.items():
+        assert licences.licences(licences.known_sentences(text)) == want, text
+    assert licences.known_sentences(f"{long}\n\n  Released under\nthe MIT License\n")[0][:2] == (41, "mit_name")
