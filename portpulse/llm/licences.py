@@ -32,8 +32,8 @@ SENTENCES = {
     "mit_notice": r"the above copyright notice and this permission notice shall be included in all copies or "
                   r"substantial portions of the software",
     "as_is": r"(the|this) software is provided (by the ((?!provided |as is )\S+ )+)?as is" + REST,
-    "isc_grant": r"permission to use copy modify and or distribute this software for any purpose with or without fee "
-                 r"is hereby granted provided that the above copyright notice and this permission notice appear in "
+    "isc_grant": r"permission to use copy modify and( or)? distribute this software for any purpose with or without "
+                 r"fee is hereby granted provided that the above copyright notice and this permission notice appear in "
                  r"all copies",
     "bsd_grant": r"redistribution and use in source and binary forms with or without modification are permitted "
                  r"provided that the following conditions are met",
@@ -52,7 +52,7 @@ SENTENCES = {
                 r"terms of the gnu (?P<family2>lesser |library |affero )?general public license as published by the "
                 r"free software foundation either version (?P<version2>[123](\.[01])?) of the license or at your "
                 r"option any later version",
-    "mpl_2": r"this source code form is subject to the terms of the mozilla public license v 2 0",
+    "mpl_2": r"this source code form is subject to the terms of the mozilla public license v 2\.0",
     "cc_by": r"(this (work|text|page|article|document|file) is )?(released|licensed|distributed|available) under "
              r"(an? |the )?(terms of the )?(creative commons|cc)( |-)(?P<kind>(attribution|by)"
              r"(( |-)(sharealike|noncommercial|non-commercial|noderivatives|noderivs|nc|sa|nd))*)"
@@ -82,14 +82,21 @@ _CC_PART = {"attribution": "BY", "share": "SA", "noncomm": "NC", "non-comm": "NC
 #: A known sentence begins and ends at the start or end of a line or sentence.
 _KNOWN = re.compile(r"[\n\x1e][^\S\n\x1e]*(?:%s)(?=[^\S\n\x1e]*[\n\x1e])" % "|".join(
     f"(?P<{name}>{pattern.replace(' ', chr(92) + 's+')})" for name, pattern in SENTENCES.items()))
-#: Every known sentence has one of these; a text without them has no notice.
-_HINT = re.compile(rb"licen[cs]e|permission|redistribution|free software|unencumbered|software is provided", re.I)
+#: Every known sentence has one of these, or the word CC; single words, since lines may break anywhere.
+_HINTS = [b"license", b"licence", b"permission", b"redistribution", b"unencumbered", b"provided", b"commons"]
+_CC = re.compile(rb"cc[^a-z]")
 _MARGIN = re.compile(r"^[ \t]*(?://+|/?\*+/?|#+|--|;+|%+|>)", re.M)
 _MARKS = re.compile(r"[\"'“”‘’(),/*]+")
 _END = re.compile(r"[:;!?]+|\.+(?=\s)")
 _SPELLED = {x.lower(): x for x in RULES.values()}
 
 
+def may_have_notice(raw: bytes) -> bool:
+    """False for most texts without a notice, at little cost."""
+    raw = raw.lower()
+    return any(hint in raw for hint in _HINTS) or _CC.search(raw) is not None
+
+
 def normalised(text: str) -> str:
     """Lower case without comment margins, quotes, brackets and commas; each
     sentence ends in \\x1e, and a line end stands before and after the text."""
@@ -145,7 +152,7 @@ def recognised(docs: DataFrame, keep: list[str], text: str = "text") -> DataFram
     for texts without notices, null and empty ones."""
     def start():
         def work(block: TextBlock):
-            rows = [known_sentences(block.text(i)) if _HINT.search(block.raw(i)) else [] for i in range(block.n)]
+            rows = [known_sentences(block.text(i)) if may_have_notice(block.raw(i)) else [] for i in range(block.n)]
             return [[licences(r) for r in rows], [[n for _, n, _ in r] for r in rows]]
 
         return work

@@ -134,3 +134,53 @@ def test_notices_end_with_their_line():
     for text, want in cases.items():
         assert licences.licences(licences.known_sentences(text)) == want, text
     assert licences.known_sentences(f"{long}\n\n  Released under\nthe MIT License\n")[0][:2] == (41, "mit_name")
+
+
+def test_published_wordings():
+    wordings = {
+        "apache_2": 'Licensed under the Apache License, Version 2.0 (the "License");',
+        "apache_not_except": "you may not use this file except in compliance with the License.",
+        "apache_as_is": 'Unless required by applicable law or agreed to in writing, software distributed under the '
+                        'License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, '
+                        'either express or implied.',
+        "mit_name": "Released under the MIT License.",
+        "mit_grant": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software '
+                     'and associated documentation files (the "Software"), to deal in the Software without '
+                     'restriction, including without limitation the rights to use, copy, modify, merge, publish, '
+                     'distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the '
+                     'Software is furnished to do so, subject to the following conditions:',
+        "mit_notice": "The above copyright notice and this permission notice shall be included in all copies or "
+                      "substantial portions of the Software.",
+        "as_is": 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR '
+                 'IMPLIED WARRANTIES ARE DISCLAIMED.',
+        "isc_grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+                     "without fee is hereby granted, provided that the above copyright notice and this permission "
+                     "notice appear in all copies.",
+        "bsd_grant": "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                     "provided that the following conditions are met:",
+        "bsd_source": "1. Redistributions of source code must retain the above copyright notice, this list of "
+                      "conditions and the following disclaimer.",
+        "bsd_binary": "2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+                      "conditions and the following disclaimer in the documentation and/or other materials provided "
+                      "with the distribution.",
+        "bsd_names": "3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+                     "endorse or promote products derived from this software without specific prior written "
+                     "permission.",
+        "gpl_name": "This program is licensed under the GNU Lesser General Public License, version 2.1.",
+        "gpl_free": "This program is free software: you can redistribute it and/or modify it under the terms of the "
+                    "GNU General Public License as published by the Free Software Foundation, either version 3 of "
+                    "the License, or (at your option) any later version.",
+        "mpl_2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of "
+                 "the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "cc_by": "Released under Creative Commons Attribution 4.0 International.",
+        "unlicense": "This is free and unencumbered software released into the public domain.",
+        "spdx": "SPDX-License-Identifier: MIT",
+    }
+    assert set(wordings) == set(licences.SENTENCES)
+    for name, text in wordings.items():
+        for written in (text, "An opening line\n# " + text.replace(" ", "\n# ") if name != "spdx" else text):
+            assert licences.may_have_notice(written.encode()), name
+            assert [n for _, n, _ in licences.known_sentences(written)] == [name], written
+    assert licences.may_have_notice(b"Available under CC BY 4.0") and not licences.may_have_notice(b"Success, access")
+    assert licences.licences(licences.known_sentences(wordings["mpl_2"])) == ["MPL-2.0"]
+    assert licences.licences(licences.known_sentences(wordings["gpl_free"])) == ["GPL-3.0-or-later"]
