@@ -123,33 +123,42 @@ def language_key(lang: str | Column) -> Column:
 
 
 def bands(measures: DataFrame, lang: str = "lang") -> DataFrame:
-    """The median of each measure over all documents of each language."""
+    """The median of each measure over all documents of each language, and the
+    quartiles of its characters per token."""
     return (measures.where("n_tokens > 0").groupBy(language_key(lang).alias("language"))
             .agg(*[F.percentile_approx(c, 0.5, 1000).alias(f"usual_{c}")
-                   for c in ("chars_per_token", "byte_share", "entropy")]))
+                   for c in ("chars_per_token", "byte_share", "entropy")],
+                 F.percentile_approx("chars_per_token", [0.25, 0.75], 1000).alias("quartiles")))
 
 
-def verdict(measures: DataFrame, lang: str = "lang", width: float = 0.05, noise: float = 2.0,
-            byte_room: float = 0.1, entropy_share: float = 0.6) -> DataFrame:
+def verdict(measures: DataFrame, lang: str = "lang", reach: float = 1.5, least_width: float = 0.05,
+            noise: float = 2.0, byte_room: float = 0.1, entropy_share: float = 0.6) -> DataFrame:
     """Add base_failed and kept to measured rows.
 
-    A document is rejected when its characters per token lie more than
-    ``width`` from its language's median, as a share of it; when its share of
-    byte tokens is more than ``byte_room`` above the median; or when its
-    entropy is under ``entropy_share`` of the median.  All bands widen by
+    A document is rejected when its characters per token lie further outside
+    its language's quartiles than ``reach`` times the distance between these,
+    on a logarithmic scale: kinds of writing differ more in some languages and
+    collections than in others.  The band holds at least ``least_width`` on
+    both sides of the median, as a share of it, since many equal documents
+    leave no distance.  A document is also rejected when its share of byte
+    tokens is more than ``byte_room`` above the median, or when its entropy is
+    under ``entropy_share`` of the median.  All bands widen by
     ``noise / sqrt(tokens)``: the length of a token varies by about half its mean,
     so 2 allows for four standard errors of a short text.
     """
     usual = F.broadcast(bands(measures, lang))
     x = measures.withColumn("language", language_key(lang)).join(usual, "language", "left")
     slack = noise / F.sqrt("n_tokens")
-    fits = ((F.abs(F.col("chars_per_token") / F.col("usual_chars_per_token") - 1) <= width + slack)
+    low, high, middle = F.col("quartiles")[0], F.col("quartiles")[1], F.col("usual_chars_per_token")
+    least = F.least(low * F.pow(low / high, F.lit(reach)), middle * (1 - least_width))
+    most = F.greatest(high * F.pow(high / low, F.lit(reach)), middle * (1 + least_width))
+    fits = (F.col("chars_per_token").between(least - slack * middle, most + slack * middle)
             & (F.col("byte_share") <= F.col("usual_byte_share") + byte_room + slack)
             & (F.col("entropy") >= F.col("usual_entropy") * (entropy_share - slack)))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT * F.col("n_words"))
     return (x.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(False)))
-            .drop("language", "usual_chars_per_token", "usual_byte_share", "usual_entropy"))
+            .drop("language", "usual_chars_per_token", "usual_byte_share", "usual_entropy", "quartiles"))
 
 
 def accepted(docs: DataFrame, lang: str = "lang", text: str = "text", model_file: str | None = None) -> DataFrame:

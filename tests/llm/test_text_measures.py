@@ -47,6 +47,20 @@ def test_noise_is_rejected(spark):
     assert fertility.accepted(docs.limit(0)).count() == 0
 
 
+def kept_rows(spark, rows):
+    """Ids that pass among (id, language, characters per token) of long documents, measures made up for the test."""
+    measures = spark.createDataFrame([(i, lang, 900, 0, 40000, float(c), 0.0, 7.5) for i, (lang, c) in rows.items()],
+                                     "doc_id int, lang string, n_words long, n_repeat_words long, n_tokens long, "
+                                     "chars_per_token double, byte_share double, entropy double")
+    return {r.doc_id for r in fertility.verdict(measures).where("kept").collect()}
+
+
+def test_bands_follow_the_spread_of_a_language(spark):
+    varied = {i: ("en", c) for i, c in enumerate(np.linspace(2.8, 4.2, 60))}
+    even = {100 + i: ("fr", c) for i, c in enumerate(np.linspace(2.34, 2.36, 60))}
+    assert kept_rows(spark, varied | even | {200: ("en", 1.5), 201: ("fr", 2.0), 202: ("fr", 2.8)}) == {*varied, *even}
+
+
 def test_exact_spans_equal_patterns():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
                 "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
