@@ -123,12 +123,20 @@ def language_key(lang: str | Column) -> Column:
 
 
 def bands(measures: DataFrame, lang: str = "lang") -> DataFrame:
-    """The median of each measure over all documents of each language, and the
-    quartiles of its characters per token."""
-    return (measures.where("n_tokens > 0").groupBy(language_key(lang).alias("language"))
-            .agg(*[F.percentile_approx(c, 0.5, 1000).alias(f"usual_{c}")
-                   for c in ("chars_per_token", "byte_share", "entropy")],
-                 F.percentile_approx("chars_per_token", [0.25, 0.75], 1000).alias("quartiles")))
+    """(language, usual) with the median of each measure over all documents of a
+    language, and the quartiles of its characters per token.
+
+    ``usual`` is an array: an untagged document may be in any language, so 'und'
+    has the values of all the others, and its own only if there are no others.
+    """
+    own = (measures.where("n_tokens > 0").groupBy(language_key(lang).alias("language"))
+           .agg(F.struct(*[F.percentile_approx(c, 0.5, 1000).alias(c)
+                           for c in ("chars_per_token", "byte_share", "entropy")],
+                         F.percentile_approx("chars_per_token", [0.25, 0.75], 1000).alias("quartiles")).alias("own")))
+    others = own.where("language <> 'und'").agg(F.collect_list("own").alias("others"))
+    untagged = (F.col("language") == "und") & (F.size("others") > 0)
+    return own.crossJoin(others).select(
+        "language", F.when(untagged, F.col("others")).otherwise(F.array("own")).alias("usual"))
 
 
 def verdict(measures: DataFrame, lang: str = "lang", reach: float = 1.5, least_width: float = 0.05,
@@ -144,21 +152,25 @@ def verdict(measures: DataFrame, lang: str = "lang", reach: float = 1.5, least_w
     tokens is more than ``byte_room`` above the median, or when its entropy is
     under ``entropy_share`` of the median.  All bands widen by
     ``noise / sqrt(tokens)``: the length of a token varies by about half its mean,
-    so 2 allows for four standard errors of a short text.
+    so 2 allows for four standard errors of a short text.  A document without a
+    language tag passes if it fits any language.
     """
     usual = F.broadcast(bands(measures, lang))
     x = measures.withColumn("language", language_key(lang)).join(usual, "language", "left")
     slack = noise / F.sqrt("n_tokens")
-    low, high, middle = F.col("quartiles")[0], F.col("quartiles")[1], F.col("usual_chars_per_token")
-    least = F.least(low * F.pow(low / high, F.lit(reach)), middle * (1 - least_width))
-    most = F.greatest(high * F.pow(high / low, F.lit(reach)), middle * (1 + least_width))
-    fits = (F.col("chars_per_token").between(least - slack * middle, most + slack * middle)
-            & (F.col("byte_share") <= F.col("usual_byte_share") + byte_room + slack)
-            & (F.col("entropy") >= F.col("usual_entropy") * (entropy_share - slack)))
+
+    def fits(usual: Column) -> Column:
+        low, high, middle = usual["quartiles"][0], usual["quartiles"][1], usual["chars_per_token"]
+        least = F.least(low * F.pow(low / high, F.lit(reach)), middle * (1 - least_width))
+        most = F.greatest(high * F.pow(high / low, F.lit(reach)), middle * (1 + least_width))
+        return (F.col("chars_per_token").between(least - slack * middle, most + slack * middle)
+                & (F.col("byte_share") <= usual["byte_share"] + byte_room + slack)
+                & (F.col("entropy") >= usual["entropy"] * (entropy_share - slack)))
+
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT * F.col("n_words"))
     return (x.withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(False)))
-            .drop("language", "usual_chars_per_token", "usual_byte_share", "usual_entropy", "quartiles"))
+            .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.exists("usual", fits), F.lit(False)))
+            .drop("language", "usual"))
 
 
 def accepted(docs: DataFrame, lang: str = "lang", text: str = "text", model_file: str | None = None) -> DataFrame:

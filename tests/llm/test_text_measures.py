@@ -61,6 +61,15 @@ def test_bands_follow_the_spread_of_a_language(spark):
     assert kept_rows(spark, varied | even | {200: ("en", 1.5), 201: ("fr", 2.0), 202: ("fr", 2.8)}) == {*varied, *even}
 
 
+def test_untagged_documents_may_be_in_any_language(spark):
+    tagged = {100 * k + i: (lang, c + i / 1000) for k, (lang, c) in enumerate([("en", 2.63), ("es", 2.29)]) for i in range(20)}
+    untagged = {1000 + i: (None, 2.64 if i % 9 else 2.3) for i in range(60)}
+    noise = {2000: (None, 1.5), 2001: ("??", 3.5)}
+    assert kept_rows(spark, tagged | untagged | noise) == {*tagged, *untagged}
+    alone = {i: (None, 2.6 + i / 1000) for i in range(20)}
+    assert kept_rows(spark, alone | noise) == set(alone)
+
+
 def test_exact_spans_equal_patterns():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
                 "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
