@@ -16,6 +16,7 @@ links of a spanning forest, never its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -92,31 +93,9 @@ def compare(a: dict[str, np.ndarray], b: dict[str, np.ndarray], cell: int, same:
     return reps, links, reps[root]
 
 
-def near_duplicates(vectors: DataFrame, id_column: str = "vec_id", vector: str = "embedding",
-                    least: float = 0.95, margin: float | None = None) -> DataFrame:
-    """(id, n_links, component_id, kept) for each row.
-
-    ``n_links`` counts the other rows whose cosine is ``least`` or more;
-    ``component_id`` is the smallest id that links reach.  Vectors that are
-    null, zero or not finite, or of another length than most, link with
-    nothing, and so do rows without an id.  Equal vectors are compared once.
-    """
-    spark = vectors.sparkSession
-    checkpoint_root(spark)
-    if margin is None:
-        margin = float(np.sqrt(2 - 2 * least)) / 2
-    all_rows = vectors.select(F.col(id_column).alias("id"), F.col(vector).cast("array<double>").alias("v"))
-    sound = (F.col("id").isNotNull() & F.coalesce(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (
-        F.abs(x) < float("inf"))), F.lit(False)) & F.coalesce(F.exists("v", lambda x: x != 0), F.lit(False)))
-    good = all_rows.where(sound)
-    distinct = good.groupBy("v").agg(F.min("id").alias("rep"), F.count("*").alias("copies"))
-    sizes = distinct.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if sizes is None:
-        return all_rows.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"),
-                               F.col("id").alias("component_id"), F.col("id").isNotNull().alias("kept"))
-    width, n = sizes
+def _linked(distinct: DataFrame, width: int, n: int, least: float, margin: float) -> DataFrame:
+    """(v, n_links, component_id) of the ``n`` distinct vectors of length ``width``."""
     distinct = distinct.where(F.size("v") == width).checkpoint()
-
     share = min(1.0, SAMPLE / n)
     sample = distinct.where(F.pmod(F.xxhash64("v"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
     x = unit_rows(np.array([r.v for r in sample.orderBy("rep").select("v").limit(2 * SAMPLE).collect()] or
@@ -192,10 +171,35 @@ def near_duplicates(vectors: DataFrame, id_column: str = "vec_id", vector: str =
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("rep <> root"), "rep", "root")
     # A row without any link is its own component.
-    known = (distinct.select("v", F.col("rep").cast("long").alias("rep"), "copies").join(links, "rep", "left")
-             .join(groups.withColumnRenamed("vertex", "rep"), "rep", "left")
-             .select("v", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                     F.coalesce("component", "rep").alias("component_id")))
+    return (distinct.select("v", F.col("rep").cast("long").alias("rep"), "copies").join(links, "rep", "left")
+            .join(groups.withColumnRenamed("vertex", "rep"), "rep", "left")
+            .select("v", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                    F.coalesce("component", "rep").alias("component_id")))
+
+
+def near_duplicates(vectors: DataFrame, id_column: str = "vec_id", vector: str = "embedding",
+                    least: float = 0.95, margin: float | None = None) -> DataFrame:
+    """(id, n_links, component_id, kept) for each row.
+
+    ``n_links`` counts the other rows whose cosine is ``least`` or more;
+    ``component_id`` is the smallest id that links reach.  Vectors that are
+    null, zero or not finite link with nothing, and so do rows without an id.
+    Vectors link with others of their length.  Equal vectors are compared once.
+    """
+    spark = vectors.sparkSession
+    checkpoint_root(spark)
+    if margin is None:
+        margin = float(np.sqrt(2 - 2 * least)) / 2
+    all_rows = vectors.select(F.col(id_column).alias("id"), F.col(vector).cast("array<double>").alias("v"))
+    sound = (F.col("id").isNotNull() & F.coalesce(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (
+        F.abs(x) < float("inf"))), F.lit(False)) & F.coalesce(F.exists("v", lambda x: x != 0), F.lit(False)))
+    good = all_rows.where(sound)
+    distinct = good.groupBy("v").agg(F.min("id").alias("rep"), F.count("*").alias("copies"))
+    sizes = distinct.groupBy(F.size("v").alias("n")).count().collect()
+    if not sizes:
+        return all_rows.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"),
+                               F.col("id").alias("component_id"), F.col("id").isNotNull().alias("kept"))
+    known = reduce(DataFrame.unionByName, [_linked(distinct, width, n, least, margin) for width, n in sizes])
     x = all_rows.withColumn("v", F.when(sound, F.col("v"))).join(known, "v", "left")
     component = F.coalesce("component_id", "id")
     return x.select(F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

@@ -40,6 +40,14 @@ def test_links_equal_all_pairs(spark, monkeypatch, cell, block):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got) and len(got) == len(rows)
 
 
+def test_each_length_is_compared(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.01]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.0, 0.0]),
+            (6, [1.0, 0.02, 0.0])]
+    got = near_vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {
+        1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (2, 4), 5: (2, 4), 6: (2, 4)}
+
+
 def test_no_vectors(spark):
     df = spark.createDataFrame([(1, None), (None, None)], "vec_id long, embedding array<float>")
     assert sorted(map(repr, map(tuple, near_vectors.near_duplicates(df).collect()))) == [
