@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portpulse.functions.time import duration_exact
+from portpulse.functions.time import duration_exact, micros_between
 from portpulse.operators.intervals import SERIES, TIME, instants, linked_instants
 from portpulse.operators.sequence import scan_series
 
@@ -59,7 +59,7 @@ def long_gaps(log: DataFrame, min_gap_s: int = 21600, keys: Sequence[str] = SERI
     links = linked_instants(log, keys, time, with_counts=False)
     gaps = links.select(*keys, F.col(time).alias("gap_start"), F.col(f"next_{time}").alias("gap_end"),
                         duration_exact(time, f"next_{time}").alias("gap_s"))
-    return gaps.where(F.col("gap_s") > min_gap_s)
+    return gaps.where(micros_between("gap_start", "gap_end") > min_gap_s * 1_000_000)
 
 
 def current_status(log: DataFrame, keys: Sequence[str] = SERIES, time: str = TIME) -> DataFrame:
@@ -82,8 +82,8 @@ def stale_series(log: DataFrame, silent_s: int = 86400, keys: Sequence[str] = SE
     newest observation of the whole log."""
     newest = log.select(F.max(time)).scalar()
     last = log.groupBy(*keys).agg(F.max(time).alias("last_seen"))
-    out = last.select(*keys, "last_seen", duration_exact("last_seen", newest).alias("silent_s"))
-    return out.where(F.col("silent_s") > silent_s)
+    silent = last.where(micros_between("last_seen", newest) > silent_s * 1_000_000)
+    return silent.select(*keys, "last_seen", duration_exact("last_seen", newest).alias("silent_s"))
 
 
 def newly_opened_ports(log: DataFrame, keys: Sequence[str] = SERIES, time: str = TIME) -> DataFrame:
@@ -164,8 +164,8 @@ LONG_GAPS_SQL = """
 WITH d AS (SELECT DISTINCT host, port, observed_at FROM probe_log),
 n AS (SELECT host, port, observed_at AS gap_start,
              lead(observed_at) OVER (PARTITION BY host, port ORDER BY observed_at) AS gap_end FROM d)
-SELECT host, port, gap_start, gap_end, CAST(date_diff('second', gap_start, gap_end) AS BIGINT) AS gap_s
-FROM n WHERE date_diff('second', gap_start, gap_end) > 21600
+SELECT host, port, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) // 1000000 AS gap_s
+FROM n WHERE epoch_us(gap_end) - epoch_us(gap_start) > 21600000000
 """
 
 CURRENT_STATUS_SQL = """
@@ -182,7 +182,7 @@ SELECT host, port, max(observed_at) AS last_seen,
        CAST(date_diff('second', max(observed_at), (SELECT max(observed_at) FROM probe_log)) AS BIGINT)
          AS silent_s
 FROM probe_log GROUP BY host, port
-HAVING date_diff('second', max(observed_at), (SELECT max(observed_at) FROM probe_log)) > 86400
+HAVING epoch_us((SELECT max(observed_at) FROM probe_log)) - epoch_us(max(observed_at)) > 86400000000
 """
 
 NEWLY_OPENED_PORTS_SQL = """

@@ -40,8 +40,8 @@ def run_timestamps(results: DataFrame) -> DataFrame:
         run_timestamp_text("started_at").alias("start_text"))
 
 
-def validate_results(results: DataFrame) -> DataFrame:
-    """Per distinct seq, the list of problems found before loading."""
+def checked_results(results: DataFrame) -> DataFrame:
+    """Each delivered result once, with ``violations``: what is wrong with it."""
     r = dedupe_results(results)
     started, finished = F.col("started_at"), F.col("finished_at")
     violations = codes_where(
@@ -50,7 +50,12 @@ def validate_results(results: DataFrame) -> DataFrame:
         (finished.isNull(), "null_finish"),
         (F.coalesce(finished < started, F.lit(False)), "finish_before_start"),
         (~F.coalesce(valid_port("port"), F.lit(False)), "bad_port"))
-    return r.select("seq", violations.alias("violations"))
+    return r.withColumn("violations", violations)
+
+
+def validate_results(results: DataFrame) -> DataFrame:
+    """Per distinct seq, the list of problems found before loading."""
+    return checked_results(results).select("seq", "violations")
 
 
 def scan_elapsed(results: DataFrame) -> DataFrame:

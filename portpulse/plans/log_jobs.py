@@ -8,6 +8,7 @@ from portpulse.sources.tables import read_table as _read
 
 from portpulse.operators import availability as av
 from portpulse.operators import episodes as ep
+from portpulse.operators import fleet, freezes
 from portpulse.operators import intervals as iv
 from portpulse.operators import models
 
@@ -131,6 +132,21 @@ def host_freeze_instants(spark: SparkSession, root: str) -> DataFrame:
     return ep.host_freeze_instants(_log(spark, root), min_ports=2)
 
 
+def freeze_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Each stretch during which a whole device stayed frozen."""
+    return freezes.freeze_episodes(_log(spark, root))
+
+
+def uptime_survival(spark: SparkSession, root: str) -> DataFrame:
+    """How long devices run after a freeze before they freeze again."""
+    return freezes.uptime_survival(_log(spark, root))
+
+
+def fleet_status_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Endpoints that were up, down or silent at each full hour."""
+    return fleet.fleet_status(_log(spark, root), silent_after_s=86400)
+
+
 def label_history(spark: SparkSession, root: str) -> DataFrame:
     """Every label each host has carried, and when."""
     return ep.label_history(_log(spark, root))

@@ -39,12 +39,9 @@ def validate_results(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine results with problems apart from clean ones; return the
     problems of every distinct result."""
     work = fresh_work_dir(spark, "validated-results")
-    checked = rs.validate_results(_results(spark, root))
-    write_split(checked, F.col("violations"), f"{work}/clean", f"{work}/quarantine",
-                clean_cols=["seq", "violations"], mode="overwrite")
-    keep = ["seq", "violations"]
-    return (spark.read.parquet(f"{work}/clean").select(*keep)
-            .unionByName(spark.read.parquet(f"{work}/quarantine").select(*keep)))
+    write_split(rs.checked_results(_results(spark, root)), "violations", f"{work}/clean", f"{work}/quarantine")
+    clean = spark.read.parquet(f"{work}/clean").select("seq", F.array().cast("array<string>").alias("violations"))
+    return clean.unionByName(spark.read.parquet(f"{work}/quarantine").select("seq", "violations"))
 
 
 def scan_elapsed(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portpulse.operators import freezes
 from portpulse.operators import intervals as iv
 from portpulse.operators import star as st
 from portpulse.operators import targets as tg
@@ -57,6 +58,11 @@ def orphan_facts(spark: SparkSession, root: str) -> DataFrame:
     return st.orphan_facts(_t(spark, root, "facts"), _t(spark, root, "runs"), _t(spark, root, "nodes"))
 
 
+def faulty_device_report(spark: SparkSession, root: str) -> DataFrame:
+    """Devices that keep freezing, ranked, with network-wide trouble set aside."""
+    return freezes.faulty_devices(_t(spark, root, "facts"), _t(spark, root, "nodes"), _t(spark, root, "runs"))
+
+
 def empty_runs(spark: SparkSession, root: str) -> DataFrame:
     """Runs registered without any fact."""
     return st.empty_runs(_t(spark, root, "runs"), _t(spark, root, "facts"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,17 +15,16 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     w.parquet(path)
 
 
-def write_split(df: DataFrame, reasons: Column, clean_path: str, quarantine_path: str,
-                clean_cols: list[str] | None = None, mode: str = "append") -> None:
-    """Write rows without reasons to ``clean_path`` and the others, with
-    their reasons, to ``quarantine_path``.  ``reasons`` is an array column;
-    the input is computed once and both outputs read from the cache."""
-    tagged = df.withColumn("_reasons", reasons).persist()
+def write_split(df: DataFrame, reasons: str, clean_path: str, quarantine_path: str,
+                mode: str = "append") -> None:
+    """Write the rows whose array column ``reasons`` is empty to ``clean_path``,
+    without that column, and the others to ``quarantine_path``.
+
+    The input is computed once and both outputs read from the cache.
+    """
+    tagged = df.persist()
     try:
-        clean = tagged.where(F.size("_reasons") == 0)
-        clean = clean.select(*clean_cols) if clean_cols else clean.drop("_reasons")
-        clean.write.mode(mode).parquet(clean_path)
-        (tagged.where(F.size("_reasons") > 0).withColumnRenamed("_reasons", "reasons")
-         .write.mode(mode).parquet(quarantine_path))
+        tagged.where(F.size(reasons) == 0).drop(reasons).write.mode(mode).parquet(clean_path)
+        tagged.where(F.size(reasons) > 0).write.mode(mode).parquet(quarantine_path)
     finally:
         tagged.unpersist()
