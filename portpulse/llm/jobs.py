@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portpulse.llm import (byte_network, curriculum, fertility, licences, line_spread, near_vectors,
-                           personal_data, pieces, secret_scan, simhash)
+from portpulse.llm import (byte_network, curriculum, fertility, group_totals, licences, line_spread, near_vectors,
+                           personal_data, pieces, secret_scan, simhash, vector_codes)
 from portpulse.session import checkpoint_root
 
 
@@ -84,3 +84,13 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     prints = simhash.fingerprints(_table(spark, root, "documents"), ["doc_id"]).checkpoint()
     return simhash.near_duplicate_groups(prints).select(
         "doc_id", simhash.hex_digits("fingerprint").alias("fingerprint"), "component_id")
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding as a code of eight bytes, with the error that the code leaves."""
+    checkpoint_root(spark)
+    vectors = _table(spark, root, "embeddings")
+    books = vector_codes.fit(vectors)
+    codes = vector_codes.encoded(vectors, books, ["vec_id", "label"]).checkpoint()
+    return group_totals.with_total(codes, "label", "error", "label_error").select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest() if books else None).alias("codebooks_sha256"))
