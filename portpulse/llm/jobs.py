@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portpulse.llm import (byte_network, curriculum, fertility, group_totals, licences, line_spread, near_vectors,
-                           personal_data, pieces, secret_scan, simhash, vector_codes)
+from portpulse.llm import (byte_network, curriculum, decontamination, fertility, group_totals, licences, line_spread,
+                           near_vectors, personal_data, pieces, secret_scan, simhash, term_divergence, vector_codes)
 from portpulse.session import checkpoint_root
 
 
@@ -94,3 +94,17 @@ def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
     codes = vector_codes.encoded(vectors, books, ["vec_id", "label"]).checkpoint()
     return group_totals.with_total(codes, "label", "error", "label_error").select(
         "vec_id", "code", "error", "label_error", F.lit(books.digest() if books else None).alias("codebooks_sha256"))
+
+
+def source_term_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's wording is from the others', and the terms that set it apart."""
+    return term_divergence.divergence(_table(spark, root, "documents"), min_documents=3, top=200)
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document stands in benchmark items, and in which."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    n_hit = decontamination.covered("hits")
+    return decontamination.marked(docs, _table(spark, root, "benchmark")).select(
+        "doc_id", F.col("words").alias("n_words"), n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))

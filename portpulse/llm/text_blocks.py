@@ -54,10 +54,15 @@ class TextBlock:
 
     @cached_property
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(starts, ends, first): byte ranges of all words, and for each text
-        the index of its first word, with the number of words at the end."""
+        """The runs of bytes that are not white space."""
+        return self.runs(~WHITE)
+
+    def runs(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(starts, ends, first): the byte ranges of all runs of ``members``, a
+        truth value for each byte; for each text the index of its first run, with
+        the number of runs at the end."""
         solid = np.zeros(len(self.data) + 2, bool)
-        solid[1:-1] = ~WHITE[self.data]
+        solid[1:-1] = members[self.data]
         starts = solid[1:] & ~solid[:-1]
         ends = solid[:-1] & ~solid[1:]
         edges = self.offsets[1:-1]
@@ -68,6 +73,16 @@ class TextBlock:
         starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
         return starts, ends, np.searchsorted(starts, self.offsets)
 
+    def joined(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(data, starts): the given ranges, A-Z in lower case, with one space after each."""
+        lengths = ends - starts + 1
+        new = np.concatenate([[0], np.cumsum(lengths)])
+        at = np.arange(new[-1]) + np.repeat(starts - new[:-1], lengths)
+        data = np.append(self.data, np.uint8(32))[at]
+        data[new[1:] - 1] = 32
+        data[(data >= 65) & (data <= 90)] += 32
+        return data, new[:-1]
+
 
 def _turn(x: np.ndarray, bits: int) -> np.ndarray:
     return (x << _U(bits)) | (x >> _U(64 - bits))
