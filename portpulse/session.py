@@ -79,6 +79,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """The text of one small file, through Hadoop's file system API."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    stream = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(jpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write one small text file (a marker or manifest) through Hadoop's API.
 
@@ -98,4 +109,4 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 __all__ = ["DEFAULT_CONF", "build_session", "checkpoint_root", "fresh_work_dir",
-           "local_path", "path_exists", "write_text_file"]
+           "local_path", "path_exists", "read_text_file", "write_text_file"]

@@ -1,31 +1,40 @@
 """Loading collector results into the flat observation log.
 
-The log is a Parquet table.  Besides its six columns it stores the ``seq``
-of the delivered result each row came from (``source_seq``), which makes a
-load replay-safe: results whose seq is already in the log are skipped, so
-loading the same delivery twice adds nothing.  Readers select the six log
-columns.
+Each load adds its accepted results to the log and the others, with their
+reasons, to a quarantine; both become visible together.  A result counts once
+by its ``seq``, which is stored with its row.  Loads know their range of
+``seq``, so a new one reads only those that its delivery may repeat, and none
+for the next free id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from portpulse.functions.states import is_open_from_code
+from portpulse.functions.states import codes_where, is_open_from_code
 from portpulse.functions.time import run_timestamp
-from portpulse.functions.states import codes_where
 from portpulse.operators.results import dedupe_results
-from portpulse.operators.star import assign_ids, max_key
-from portpulse.schemas import LOG
-from portpulse.session import path_exists
+from portpulse.operators.star import assign_ids
+from portpulse.schemas import LOG, RESULTS
+from portpulse.sinks.load_store import LoadStore
 
-LOG_COLUMNS = [f.name for f in LOG.fields]
 STORED_LOG = T.StructType([*LOG.fields, T.StructField("source_seq", T.LongType())])
+REJECTED = T.StructType([*RESULTS.fields, T.StructField("reasons", T.ArrayType(T.StringType()))])
 
 
-def result_rejections(results: DataFrame):
+def log_store(path: str) -> LoadStore:
+    """The log (table ``log``) and its quarantine (``rejected``) at ``path``."""
+    return LoadStore(path, {"log": STORED_LOG, "rejected": REJECTED}, ids={"log": "id"})
+
+
+def read_flat_log(spark: SparkSession, path: str) -> DataFrame:
+    """The six columns of the stored log; no rows if nothing was loaded."""
+    return log_store(path).read(spark, "log").select(*LOG.fieldNames())
+
+
+def result_rejections():
     """Reasons a result cannot become a log row, in check order."""
     return codes_where(
         (F.col("host").isNull(), "null_host"),
@@ -34,13 +43,6 @@ def result_rejections(results: DataFrame):
         (F.col("result_code").isNull(), "null_code"))
 
 
-def stored_log(spark, log_path: str) -> DataFrame:
-    """The stored log with its ``source_seq`` column, empty if absent."""
-    if path_exists(spark, log_path):
-        return spark.read.schema(STORED_LOG).parquet(log_path)
-    return spark.createDataFrame([], STORED_LOG)
-
-
 def results_to_log_rows(results: DataFrame, after) -> DataFrame:
     """Accepted results as log rows numbered after ``after`` in seq order."""
     numbered = assign_ids(results, "seq", after, name="id")
@@ -49,37 +51,36 @@ def results_to_log_rows(results: DataFrame, after) -> DataFrame:
         run_timestamp("run_at").alias("observed_at"), F.col("seq").alias("source_seq"))
 
 
-def load_flat_log(results: DataFrame, log_path: str, quarantine_path: str) -> DataFrame:
-    """Append delivered results to the log at ``log_path``; return the log.
+def load_flat_log(results: DataFrame, path: str) -> DataFrame:
+    """Append delivered results to the log at ``path``; return the log.
 
-    Each seq is loaded once (copies, earlier loads and earlier rejections
-    are skipped).  Rows
-    missing host, port, run time or connect code go to ``quarantine_path``
-    with their reasons.  Accepted rows get ids after the log's largest id in
-    seq order, is_open = (code = 0) and the run time cut to whole seconds.
-    The log is created on first use.
+    Each seq is loaded once (copies, earlier loads and earlier rejections are
+    skipped).  Rows missing host, port, run time or connect code go to the
+    quarantine.  Accepted rows get ids after the log's largest id in seq order,
+    is_open = (code = 0) and the run time cut to whole seconds.  The log is
+    created on first use; a delivery without new results adds nothing.
     """
-    spark = results.sparkSession
-    existing = stored_log(spark, log_path)
-    seen = existing.select(F.col("source_seq").alias("seq"))
-    if path_exists(spark, quarantine_path):
-        seen = seen.unionByName(spark.read.parquet(quarantine_path).select("seq"))
-    fresh = (dedupe_results(results)
-             .join(seen, "seq", "left_anti")
-             .withColumn("_reasons", result_rejections(results)).persist())
+    spark, store = results.sparkSession, log_store(path)
+    span = tuple(results.agg(F.min("seq"), F.max("seq")).first())
+    if span[0] is None:
+        return read_flat_log(spark, path)
+    seen = (store.read(spark, "log", span).select(F.col("source_seq").alias("seq"))
+            .unionByName(store.read(spark, "rejected", span).select("seq")).where(F.col("seq").between(*span)))
+    fresh = (dedupe_results(results).join(seen, "seq", "left_anti")
+             .withColumn("reasons", result_rejections()).persist())
     try:
-        accepted = fresh.where(F.size("_reasons") == 0).drop("_reasons")
-        rows = results_to_log_rows(accepted, max_key(existing, "id"))
-        rows.write.mode("append").parquet(log_path)
-        (fresh.where(F.size("_reasons") > 0).withColumnRenamed("_reasons", "reasons")
-         .write.mode("append").parquet(quarantine_path))
+        accepted = fresh.where(F.size("reasons") == 0)
+        low, high = fresh.agg(F.min("seq"), F.max("seq")).first()
+        if low is not None:
+            last = F.lit(store.largest_id(spark, "log")).cast("long")
+            store.add(spark, {"log": results_to_log_rows(accepted, last),
+                              "rejected": fresh.where(F.size("reasons") > 0)}, span=(low, high))
     finally:
         fresh.unpersist()
-    return spark.read.schema(LOG).parquet(log_path)
+    return read_flat_log(spark, path)
 
 
-def append_log(results: DataFrame, path: str, quarantine_path: str | None = None) -> DataFrame:
-    """Create the log at ``path`` if absent and append delivered results,
-    one row per probe; rejected rows go to ``quarantine_path`` (default
-    ``<path>_quarantine``).  Returns the log."""
-    return load_flat_log(results, path, quarantine_path or f"{path.rstrip('/')}_quarantine")
+def append_log(results: DataFrame, path: str) -> DataFrame:
+    """Create the log at ``path`` if absent and append delivered results, one
+    row per probe.  Returns the log."""
+    return load_flat_log(results, path)

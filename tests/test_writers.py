@@ -8,14 +8,18 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from portpulse.operators import intervals as iv
+from portpulse.operators.star import link_runs
 from portpulse.schemas import FACTS, LOG, NODES, RESULTS, RUNS
 from portpulse.sinks import archive, export
-from portpulse.sinks.flat_log import load_flat_log
-from portpulse.sinks.star_store import StarStore, load_star
+from portpulse.sinks.flat_log import load_flat_log, log_store
+from portpulse.sinks.load_store import FAN, LoadStore
+from portpulse.sinks.star_store import StarStore, load_star, migrate_flat_log, repair_star
 from portpulse.sinks.totals_store import TotalsStore
 from tests.helpers import rows
 
@@ -33,13 +37,29 @@ def _results(spark):
 
 def test_flat_log_load_is_replay_safe(spark, tmp_dir):
     res = _results(spark)
-    log = load_flat_log(res, f"{tmp_dir}/log", f"{tmp_dir}/q")
+    log = load_flat_log(res, f"{tmp_dir}/log")
     first = rows(log)
     assert [r[0] for r in first] == [1, 2, 3]
     assert first[0][5] == datetime(2024, 1, 1, 10).isoformat()
-    again = load_flat_log(res, f"{tmp_dir}/log", f"{tmp_dir}/q")
+    again = load_flat_log(res, f"{tmp_dir}/log")
     assert rows(again) == first
-    assert spark.read.parquet(f"{tmp_dir}/q").count() == 2
+    rejected = log_store(f"{tmp_dir}/log").read(spark, "rejected")
+    assert rows(rejected.select("seq", "reasons")) == [(3, ("null_code",)), (4, ("null_port",))]
+
+
+def test_flat_log_load_reads_only_overlapping_loads(spark, tmp_dir, monkeypatch):
+    res = _results(spark)
+    for seq in (5, 1, 3):
+        load_flat_log(res.where(F.col("seq").between(seq, seq + 1)), tmp_dir)
+    loads = log_store(tmp_dir).version(spark)["loads"]
+    assert [x["span"] for x in loads] == [[5, 5], [1, 2], [3, 4]]
+    os.rename(f"{tmp_dir}/loads/{loads[0]['name']}", f"{tmp_dir}/elsewhere")
+    before = log_store(tmp_dir).version(spark)["number"]
+    with pytest.raises(AnalysisException):  # the log as a whole can't be read without that load
+        load_flat_log(res.where("seq < 5"), tmp_dir).count()
+    assert log_store(tmp_dir).version(spark)["number"] == before  # but nothing was loaded twice
+    os.rename(f"{tmp_dir}/elsewhere", f"{tmp_dir}/loads/{loads[0]['name']}")
+    assert sorted(r.id for r in load_flat_log(res, tmp_dir).collect()) == [1, 2, 3]
 
 
 def _seeded(spark, root):
@@ -62,7 +82,7 @@ def test_star_load_numbers_and_replays(spark, tmp_dir):
     assert (rows(store.facts(spark)), rows(store.nodes(spark)), rows(store.runs(spark))) == before
 
 
-@pytest.mark.parametrize("fail_at", range(4))
+@pytest.mark.parametrize("fail_at", range(5))
 def test_failed_star_load_leaves_nothing_visible(spark, tmp_dir, monkeypatch, fail_at):
     store = _seeded(spark, tmp_dir)
     before = [rows(store.read(spark, t)) for t in ("nodes", "runs", "facts")]
@@ -79,7 +99,7 @@ def test_failed_star_load_leaves_nothing_visible(spark, tmp_dir, monkeypatch, fa
 
     with monkeypatch.context() as m:
         m.setattr(DataFrameWriter, "parquet", failing)
-        m.setattr("portpulse.sinks.star_store.write_text_file", no_commit)
+        m.setattr("portpulse.sinks.load_store.write_text_file", no_commit)
         with pytest.raises(OSError):
             load_star(_results(spark), store)
     assert [rows(store.read(spark, t)) for t in ("nodes", "runs", "facts")] == before
@@ -102,7 +122,7 @@ def test_incremental_merge_equals_full_totals_and_is_idempotent(spark, tmp_dir):
     data = [(i + 1, "h", "l" if i < 4 else "l2", 80, i % 3 != 1, t(i)) for i in range(8)]
     data += [(20, "h", "l", 80, False, t(3)), (21, "g", None, 1, True, t(0))]
     log = spark.createDataFrame(data, LOG)
-    store = TotalsStore(tmp_dir, parts=4)
+    store = TotalsStore(tmp_dir)
     cut = F.lit(t(4))
     assert store.merge(log.where(F.col("observed_at") < cut), "old")
     assert store.merge(log.where(F.col("observed_at") >= cut), "new")
@@ -176,22 +196,88 @@ def test_named_entry_points(spark, tmp_dir):
     assert glob.glob(f"{tmp_dir}/out.html/part-*")
 
 
-def test_keyed_upsert_replays_and_resumes(spark, tmp_dir):
-    from pyspark.sql import types as T
+def _counters(root):
+    return LoadStore(root, {"t": T.StructType.fromDDL("k string, v long")},
+                     {"t": lambda rows_: rows_.groupBy("k").agg(F.sum("v").alias("v"))})
+
+
+def test_slices_count_once_wherever_a_write_stopped(spark, tmp_dir, monkeypatch):
+    store = _counters(tmp_dir)
+
+    def add(k, v, name):
+        return store.add(spark, {"t": spark.createDataFrame([(k, v)], "k string, v long")}, name)
 
-    from portpulse.sinks.keyed_table import KeyedTable
+    def stopped(*_):
+        raise OSError("made up for the test: stopped before the record")
 
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
-    table = KeyedTable(tmp_dir, schema, ["k"], parts=3)
+    assert add("a", 1, "s1") and not add("a", 1, "s1")
+    with monkeypatch.context() as m:
+        m.setattr("portpulse.sinks.load_store.write_text_file", stopped)
+        with pytest.raises(OSError):
+            add("a", 10, "s2")
+    assert rows(store.read(spark, "t")) == [("a", 1)]
+    assert add("a", 10, "s2") and add("b", 5, "s3")
+    assert not any(add("a", 99, name) for name in ("s1", "s2", "s3"))
+    assert rows(store.read(spark, "t")) == [("a", 11), ("b", 5)]
+
+
+def test_many_small_loads_leave_few_folders_and_write_little(spark, tmp_dir):
+    store, n = _counters(tmp_dir), 3 * FAN + 2
+    for i in range(n):
+        store.add(spark, {"t": spark.createDataFrame([(f"k{i % 5}", i)], "k string, v long").coalesce(1)}, f"s{i}")
+    assert len(store.version(spark)["loads"]) == 3 + 2
+    assert len(os.listdir(f"{tmp_dir}/loads")) == n + 3  # each load once, and once more when merged
+    assert rows(store.read(spark, "t")) == [(f"k{k}", sum(range(k, n, 5))) for k in range(5)]
+    assert not store.add(spark, {}, "s0")
+
+
+def test_star_links_follow_each_load(spark, tmp_dir):
+    store = StarStore(tmp_dir)
+    at = [datetime(2024, 1, 1, h) for h in (9, 12, 10, 11, 13, 8, 14)]  # the clock goes back
+    runs = [(i + 1, 1, t) for i, t in enumerate(at)]
+    store.seed(spark.createDataFrame([], NODES), spark.createDataFrame(runs[:2], RUNS), spark.createDataFrame([], FACTS))
+    for part in (runs[2:4], runs[4:]):
+        load_star(spark.createDataFrame([(i, s, t, "a", None, 80, 0, t, t) for i, s, t in part], RESULTS), store)
+    assert rows(store.linked_runs(spark)) == rows(link_runs(spark.createDataFrame(runs, RUNS)))
+
+
+def test_repair_merges_hosts_and_quarantines_orphans(spark, tmp_dir, monkeypatch):
+    store = StarStore(tmp_dir)
+    store.seed(spark.createDataFrame([(1, "a", None), (2, "b", "b"), (3, "a", "again"), (4, "A", "other")], NODES),
+               spark.createDataFrame([(1, 1, T0), (2, 1, datetime(2024, 1, 2))], RUNS),
+               spark.createDataFrame([(1, 1, 1, 80, True), (2, 3, 1, 80, False), (3, 3, 9, 80, True), (4, 4, 1, 80, True),
+                                      (5, 7, 1, 80, True), (6, 7, 9, 80, True), (7, 1, 1, 80, True)], FACTS))
+    load_star(_results(spark), store)
+    before = [rows(store.read(spark, t)) for t in ("nodes", "runs", "facts", "links", "quarantine")]
 
-    def add(rows_):
-        return rows_.groupBy("k").agg(F.sum("v").alias("v"))
+    def no_commit(*_):
+        raise OSError("made up for the test: no commit")
 
-    assert table.upsert(spark.createDataFrame([("a", 1), ("b", 2)], schema), "s1", add)
-    assert not table.upsert(spark.createDataFrame([("a", 1), ("b", 2)], schema), "s1", add)
-    # A merge that stopped after staging is published once on retry.
-    delta = spark.createDataFrame([("a", 10), ("c", 5)], schema)
-    table.upsert(delta, "s2", add)
-    os.remove(f"{tmp_dir}/_ledger/s2")
-    assert table.upsert(delta, "s2", add)
-    assert rows(table.read(spark)) == [("a", 11), ("b", 2), ("c", 5)]
+    with monkeypatch.context() as m:
+        m.setattr("portpulse.sinks.load_store.write_text_file", no_commit)
+        with pytest.raises(OSError):
+            repair_star(spark, store)
+    assert [rows(store.read(spark, t)) for t in ("nodes", "runs", "facts", "links", "quarantine")] == before
+    got = rows(repair_star(spark, store).where("id <= 7").select("id", "node_id"))
+    assert got == [(1, 1), (2, 1), (4, 4), (7, 1)]
+    assert rows(store.nodes(spark).where("node_id <= 4")) == sorted([(1, "a", None), (2, "b", "b"), (4, "A", "other")], key=repr)
+    assert rows(store.read(spark, "quarantine").select("id", "reasons")) == [
+        (3, ("missing_run",)), (5, ("missing_node",)), (6, ("missing_run", "missing_node"))]
+    assert rows(store.runs(spark)) == before[1] and rows(store.read(spark, "links")) == before[3]
+    number = store.store.version(spark)["number"]
+    repair_star(spark, store)  # a second repair changes nothing
+    assert store.store.version(spark)["number"] == number
+    assert load_star(_results(spark), store).count() == 0  # deliveries are still known
+
+
+def test_migration_numbers_by_log_id_and_links_runs(spark, tmp_dir):
+    t = [datetime(2024, 1, 1, h) for h in range(4)]
+    log = spark.createDataFrame([(4, "b", "late", 80, True, t[0]), (1, "a", None, 80, True, t[2]), (2, "a", "x", 80, False, t[2]),
+                                 (3, "b", "first", 443, False, t[1]), (9, "A", "y", 80, True, t[3])], LOG)
+    got = rows(migrate_flat_log(log, StarStore(tmp_dir), 7).select("id", "node_id", "run_id", "host", "label", "is_open"))
+    assert got == [(1, 1, 1, "a", None, True), (2, 1, 1, "a", None, False), (3, 2, 2, "b", "first", False),
+                   (4, 2, 3, "b", "first", True), (9, 3, 4, "A", "y", True)]
+    runs = StarStore(tmp_dir).linked_runs(spark)
+    assert rows(runs) == rows(link_runs(runs.drop("next_run_id"))) and {r.set_id for r in runs.collect()} == {7}
+    with pytest.raises(ValueError):
+        migrate_flat_log(log, StarStore(tmp_dir), 7)
