@@ -45,6 +45,18 @@ def linked_instants(log: DataFrame, keys: Sequence[str] = SERIES, time: str = TI
     return linked.where(F.col(f"next_{time}").isNotNull())
 
 
+def _linked_rows(log: DataFrame, keys: Sequence[str], time: str, cols: Sequence[str]) -> DataFrame:
+    """Instants that have a successor, with the rows of both as arrays ``rows``
+    and ``next_rows`` of ``cols``.
+
+    Rows that share an instant travel together, so the log is read and shuffled
+    once.  All of them pair with all rows of the next instant, so the arrays are
+    small next to the result.
+    """
+    rows = F.collect_list(F.struct(*cols)).alias("rows")
+    return scan_series(log, keys, time, lead=["rows"], gather=rows).where(F.col(f"next_{time}").isNotNull())
+
+
 def next_observation_time(log: DataFrame, keys: Sequence[str] = SERIES,
                           time: str = TIME) -> DataFrame:
     """Each row's next strictly later observation time in its series.
@@ -52,9 +64,9 @@ def next_observation_time(log: DataFrame, keys: Sequence[str] = SERIES,
     Rows at the last instant of their series get no row.  Columns: keys, id,
     next_at.
     """
-    links = linked_instants(log, keys, time, with_counts=False).select(
-        *keys, time, F.col(f"next_{time}").alias("next_at"))
-    return log.select(*keys, "id", time).join(links, [*keys, time]).select(*keys, "id", "next_at")
+    linked = scan_series(log, keys, time, lead=[time], gather=F.collect_list("id").alias("ids"))
+    linked = linked.where(F.col(f"next_{time}").isNotNull())
+    return linked.select(*keys, F.explode("ids").alias("id"), F.col(f"next_{time}").alias("next_at"))
 
 
 def pair_successors(log: DataFrame, keys: Sequence[str] = SERIES, time: str = TIME,
@@ -64,15 +76,13 @@ def pair_successors(log: DataFrame, keys: Sequence[str] = SERIES, time: str = TI
     Returns keys, start_id, start_at, end_id, end_at plus ``start_<c>`` for
     ``start_cols`` and ``end_<c>`` for ``end_cols``.
     """
-    links = linked_instants(log, keys, time, with_counts=False).select(
-        *keys, F.col(time).alias("start_at"), F.col(f"next_{time}").alias("end_at"))
-    starts = log.select(*keys, F.col("id").alias("start_id"), F.col(time).alias("start_at"),
-                        *[F.col(c).alias(f"start_{c}") for c in start_cols])
-    ends = log.select(*keys, F.col("id").alias("end_id"), F.col(time).alias("end_at"),
-                      *[F.col(c).alias(f"end_{c}") for c in end_cols])
-    pairs = starts.join(links, [*keys, "start_at"]).join(ends, [*keys, "end_at"])
-    return pairs.select(*keys, "start_id", "start_at", "end_id", "end_at",
-                        *[f"start_{c}" for c in start_cols], *[f"end_{c}" for c in end_cols])
+    linked = _linked_rows(log, keys, time, list(dict.fromkeys(["id", *start_cols, *end_cols])))
+    starts = linked.select(*keys, time, f"next_{time}", "next_rows", F.explode("rows").alias("_start"))
+    pairs = starts.select(*keys, time, f"next_{time}", "_start", F.explode("next_rows").alias("_end"))
+    return pairs.select(*keys, F.col("_start.id").alias("start_id"), F.col(time).alias("start_at"),
+                        F.col("_end.id").alias("end_id"), F.col(f"next_{time}").alias("end_at"),
+                        *[F.col("_start")[c].alias(f"start_{c}") for c in start_cols],
+                        *[F.col("_end")[c].alias(f"end_{c}") for c in end_cols])
 
 
 INTERVAL_COLUMNS = ("label", "start_id", "end_id", "start_at", "start_open", "end_at",

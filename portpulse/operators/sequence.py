@@ -57,7 +57,7 @@ def _combine(kind: str, within: Column, carry: Column) -> Column:
 def scan_series(df: DataFrame, keys: Sequence[str], order: str, *,
                 lead: Sequence[str] = (), lag: Sequence[str] = (),
                 running: Sequence[tuple[str, str, str, bool]] = (),
-                bucket: Column | None = None) -> DataFrame:
+                bucket: Column | None = None, gather: Column | None = None) -> DataFrame:
     """Add neighbour values and running aggregates along ``order`` per series.
 
     * ``lead``: for each column ``c``, ``next_c`` holds its value on the next
@@ -69,6 +69,9 @@ def scan_series(df: DataFrame, keys: Sequence[str], order: str, *,
       inclusive).  Sums of nothing are 0; max/min of nothing are null.
     * ``bucket``: a column, monotonic in ``order``, that cuts a series into
       ordered pieces; defaults to the day of a timestamp ``order``.
+    * ``gather``: a named aggregate, for input with several rows per (keys,
+      order) value.  They become one row of keys, order and that aggregate,
+      without an exchange of their own.
 
     Plan: one exchange on (keys, bucket) feeds a sorted window.  A grouped
     aggregate (combined map-side) gives one summary row per non-empty
@@ -82,6 +85,10 @@ def scan_series(df: DataFrame, keys: Sequence[str], order: str, *,
     # joins null keys too and the join needs no exchange of its own.
     x = (df.withColumn(_BUCKET, bucket if bucket is not None else time_bucket(order))
          .withColumn(_SERIES, F.struct(*keys) if keys else F.lit(0)))
+    columns = df.columns
+    if gather is not None:
+        x = x.repartition(_SERIES, _BUCKET).groupBy(_SERIES, _BUCKET, *keys, order).agg(gather)
+        columns = [c for c in x.columns if c not in (_SERIES, _BUCKET)]
     w = Window.partitionBy(_SERIES, _BUCKET).orderBy(order)
     within = [F.lead(order).over(w).alias("_in_next"), F.lag(order).over(w).alias("_in_prev")]
     within += [F.lead(c).over(w).alias(f"_in_next_{c}") for c in nexts if c != order]
@@ -112,7 +119,7 @@ def scan_series(df: DataFrame, keys: Sequence[str], order: str, *,
     summary = summary.select(_SERIES, _BUCKET, *carried)
     x = x.join(summary, [_SERIES, _BUCKET], "left")
 
-    out = [F.col(c) for c in df.columns]
+    out = [F.col(c) for c in columns]
     for c in nexts:
         inner = F.col("_in_next") if c == order else F.col(f"_in_next_{c}")
         out.append(F.when(F.col("_in_next").isNull(), F.col("_nb")[c]).otherwise(inner)
