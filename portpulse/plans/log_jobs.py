@@ -10,7 +10,7 @@ from portpulse.operators import availability as av
 from portpulse.operators import episodes as ep
 from portpulse.operators import fleet, freezes
 from portpulse.operators import intervals as iv
-from portpulse.operators import models
+from portpulse.operators import models, trends
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
@@ -142,6 +142,11 @@ def uptime_survival(spark: SparkSession, root: str) -> DataFrame:
     return freezes.uptime_survival(_log(spark, root))
 
 
+def fault_onset(spark: SparkSession, root: str) -> DataFrame:
+    """The day since which each device has failed more often."""
+    return trends.fault_onset(_log(spark, root))
+
+
 def fleet_status_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Endpoints that were up, down or silent at each full hour."""
     return fleet.fleet_status(_log(spark, root), silent_after_s=86400)

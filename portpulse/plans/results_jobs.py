@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from portpulse.operators import legacy as lg
 from portpulse.operators import results as rs
+from portpulse.operators import trends
 from portpulse.operators.graph import connected_components
 from portpulse.schemas import LOG, RESULTS
 from portpulse.session import fresh_work_dir
@@ -54,6 +55,11 @@ def slowest_hosts(spark: SparkSession, root: str) -> DataFrame:
     return rs.slowest_hosts(_results(spark, root), k=10)
 
 
+def freeze_warning_signs(spark: SparkSession, root: str) -> DataFrame:
+    """Whether devices answer more slowly in the hours before they freeze."""
+    return trends.freeze_warning_signs(_results(spark, root), hours=24)
+
+
 def site_wide_outages(spark: SparkSession, root: str) -> DataFrame:
     """Runs in which at least half of at least 10 probes failed."""
     return rs.site_wide_outages(_results(spark, root), min_probes=10, min_share=0.5)
