@@ -16,6 +16,24 @@ from portpulse.llm.text_blocks import TextBlock, map_texts
 
 #: What is left of a line or sentence.
 REST = r"[^\n\x1e]*"
+_VERSION = r"( |-)?(version |v( )?|v\.( )?)?"
+#: Names that notices use, short ones included.
+NAMES = {
+    "apache": rf"apache( software)?( licen[cs]e)?{_VERSION}2(\.0)?",
+    "gpl": rf"(gnu )?((lesser |library |affero )?general public licen[cs]e|[la]?gpl)({_VERSION}[123](\.[01])?"
+           r"(\+|-only|-or-later| or( at your option any)? (later|newer)( version)?)?)?",
+    "mpl": rf"(mozilla public licen[cs]e|mpl){_VERSION}2(\.0)?",
+    "bsd": r"((simplified|new|revised|modified) )?(([0234]|two|three)( |-)clause )?bsd"
+           r"(( |-)([0234]|two|three)( |-)clause)?",
+    "cc0": r"(cc0|creative commons zero)(( |-)(v)?1\.0)?( universal)?",
+    "mit": r"mit", "isc": r"isc", "unlicense": r"unlicense",
+}
+_UNDER = (r"(((the|this|our|all) ((?!under )\S+ ){0,4}(is|are) )?((dual|also) )?(released|licen[cs]ed|distributed|"
+          r"(made )?available|published|provided) under (an? |the )?((terms|conditions) of (the )?)?|licen[cs]e )")
+#: The title of a licence text stands alone, but for its date.
+_TITLE = (r"(the )?((mit|isc|%s) licen[cs]e|apache licen[cs]e version 2\.0|mozilla public licen[cs]e version 2\.0|"
+          r"gnu (lesser |library |affero )?general public licen[cs]e version [123](\.[01])?)"
+          r"(?=( mit)?( ([0-9]+ )?[a-z]+ [0-9]{4})?[^\S\n\x1e]*\n)" % NAMES["bsd"])
 #: Known sentences: identifier and pattern over normalised words.  A space stands
 #: for any white space, line and sentence ends included.
 SENTENCES = {
@@ -58,7 +76,9 @@ SENTENCES = {
              r"(( |-)(sharealike|noncommercial|non-commercial|noderivatives|noderivs|nc|sa|nd))*)"
              r"(( |-)(?P<version3>[1-4]\.[05]))?( (international|unported|generic))?( licen[cs]e)?",
     "unlicense": r"this is free and unencumbered software released into the public domain",
-    "spdx": r"spdx-license-identifier[^\S\n]+(?P<id>[a-z0-9.+-]+)" + REST,
+    "spdx": r"spdx-license-identifier[^\S\n]+(?P<id>[a-z0-9.+-]+([^\S\n]+(and|or|with)[^\S\n]+[a-z0-9.+-]+)*)" + REST,
+    # Other notices may go on after a comma, dash or bracket.
+    "named": rf"(?P<name>{_UNDER}({'|'.join(NAMES.values())})( licen[cs]e)?(?=[^\S\n\x1e]*[\n\x1e\x1f])|{_TITLE})" + REST,
 }
 #: Licences by the sentences that make them, in order; the longest rule that matches wins.
 RULES = {
@@ -83,12 +103,13 @@ _CC_PART = {"attribution": "BY", "share": "SA", "noncomm": "NC", "non-comm": "NC
 _KNOWN = re.compile(r"[\n\x1e][^\S\n\x1e]*(?:%s)(?=[^\S\n\x1e]*[\n\x1e])" % "|".join(
     f"(?P<{name}>{pattern.replace(' ', chr(92) + 's+')})" for name, pattern in SENTENCES.items()))
 #: Every known sentence has one of these, or the word CC; single words, since lines may break anywhere.
-_HINTS = [b"license", b"licence", b"permission", b"redistribution", b"unencumbered", b"provided", b"commons"]
+_HINTS = [b"gpl", b"license", b"licence", b"permission", b"redistribution", b"unencumbered", b"provided", b"commons"]
 _CC = re.compile(rb"cc[^a-z]")
 _MARGIN = re.compile(r"^[ \t]*(?://+|/?\*+/?|#+|--|;+|%+|>)", re.M)
-_MARKS = re.compile(r"[\"'“”‘’(),/*]+")
+_MARKS = re.compile(r"[\"'“”‘’/*]+")
+_BREAKS = re.compile(r"[(),\[\]]+|(?<=[^\S\n])[-–—]+(?=\s)")
 _END = re.compile(r"[:;!?]+|\.+(?=\s)")
-_SPELLED = {x.lower(): x for x in RULES.values()}
+_SMALL = {"apache": "Apache", "clause": "Clause", "unlicense": "Unlicense", "only": "only", "or": "or", "later": "later"}
 
 
 def may_have_notice(raw: bytes) -> bool:
@@ -98,9 +119,35 @@ def may_have_notice(raw: bytes) -> bool:
 
 
 def normalised(text: str) -> str:
-    """Lower case without comment margins, quotes, brackets and commas; each
-    sentence ends in \\x1e, and a line end stands before and after the text."""
-    return _END.sub("\x1e", _MARKS.sub(" ", _MARGIN.sub("", f"\n{text.lower()}\n")))
+    """Lower case without comment margins and quotes; each sentence ends in \\x1e,
+    brackets, commas and dashes are \\x1f (white space for patterns), and a line end
+    stands before and after the text."""
+    return _END.sub("\x1e", _BREAKS.sub("\x1f", _MARKS.sub(" ", _MARGIN.sub("", f"\n{text.lower()}\n"))))
+
+
+def _spelled(licence: str) -> str:
+    """A licence identifier in its usual spelling."""
+    known = re.fullmatch(r"(apache|mit|isc|bsd|mpl|[la]?gpl|cc0?|unlicense)(-.*)?", licence)
+    return "-".join(_SMALL.get(x, x.upper()) for x in licence.split("-")) if known else licence
+
+
+def _named(notice: str) -> str:
+    """The identifier of the licence that a notice or title names."""
+    name = " ".join(notice.split())
+    kind = next(k for k, pattern in NAMES.items() if re.search(rf"(^|\s){pattern}( licen[cs]e)?$", name)
+                or re.search(rf"(^|\s){pattern}\b", name))
+    if kind == "gpl":
+        family = re.search(r"lesser|library|affero|\b[la]gpl", name)
+        prefix = {"l": "LGPL", "a": "AGPL"}[family[0][0]] if family else "GPL"
+        version = re.search(r"(?:licen[cs]e|gpl)\D*([123])(\.[01])?", name)
+        later = re.search(r"\+|later|newer", name)
+        return f"{prefix}-{version[1]}{version[2] or '.0'}-{'or-later' if later else 'only'}" if version else prefix
+    if kind == "bsd":
+        clauses = re.search(r"([0234]|two|three)[ -]clause|simplified|new|revised|modified", name)
+        number = {"two": "2", "three": "3", "simplified": "2"}.get(clauses[1] or clauses[0], clauses[1] or "3") if clauses else ""
+        return f"BSD-{number}-Clause" if number else "BSD"
+    return {"apache": "Apache-2.0", "mpl": "MPL-2.0", "cc0": "CC0-1.0", "mit": "MIT", "isc": "ISC",
+            "unlicense": "Unlicense"}[kind]
 
 
 def known_sentences(text: str) -> list[tuple[int, str, str]]:
@@ -119,7 +166,7 @@ def known_sentences(text: str) -> list[tuple[int, str, str]]:
 
 
 def _detail(name: str, match: re.Match) -> str:
-    """The licence that a sentence names by itself, with its version."""
+    """The licences that a sentence names by itself, with their versions."""
     g = match.groupdict()
     if name == "gpl_name":
         version = g["version"] if "." in g["version"] else g["version"] + ".0"
@@ -130,7 +177,9 @@ def _detail(name: str, match: re.Match) -> str:
     if name == "cc_by":
         parts = re.findall("attribution|by|share|sa|noncomm|non-comm|nc|noder|nd", g["kind"])
         return "-".join(["CC", *[_CC_PART.get(p, p.upper()) for p in parts], *filter(None, [g["version3"]])])
-    return _SPELLED.get(g.get("id"), g.get("id") or "")
+    if name == "named":
+        return _named(g["name"])
+    return " ".join(_spelled(x) for x in re.split(r"\s+(?:and|or|with)\s+", g["id"])) if g["id"] else ""
 
 
 def licences(sentences: list[tuple[int, str, str]]) -> list[str]:
@@ -141,7 +190,7 @@ def licences(sentences: list[tuple[int, str, str]]) -> list[str]:
     names, found, at = [n for _, n, _ in sentences], [], 0
     while at < len(names):
         size = next((n for n in range(5, 0, -1) if tuple(names[at:at + n]) in RULES and len(names) >= at + n), 0)
-        found.append(RULES[tuple(names[at:at + size])] if size else sentences[at][2] or "unknown")
+        found += [RULES[tuple(names[at:at + size])]] if size else (sentences[at][2] or "unknown").split()
         at += size or 1
     return list(dict.fromkeys(found))
 

@@ -159,6 +159,33 @@ def test_notices_end_with_their_line():
     assert licences.known_sentences(f"{long}\n\n  Released under\nthe MIT License\n")[0][:2] == (41, "mit_name")
 
 
+def test_common_notices_and_titles():
+    cases = {
+        "This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.": ["MIT"],
+        "Licensed under the MIT license, see LICENSE.": ["MIT"], "The code is available under the MIT License.": ["MIT"],
+        "MIT License": ["MIT"], "License: MIT": ["MIT"], "The MIT License (MIT)\n\nCopyright 2020": ["MIT"],
+        "Released under the Apache License 2.0.": ["Apache-2.0"], "Licensed under Apache-2.0.": ["Apache-2.0"],
+        "This is licensed under the Apache License, Version 2.0.": ["Apache-2.0"],
+        "Licensed under the GNU GPL v3.": ["GPL-3.0-only"], "Licensed under GPLv3.": ["GPL-3.0-only"],
+        "Distributed under LGPL-2.1-or-later": ["LGPL-2.1-or-later"], "Published under the AGPLv3+.": ["AGPL-3.0-or-later"],
+        "Distributed under the BSD 3-Clause License.": ["BSD-3-Clause"], "Licensed under the BSD license.": ["BSD"],
+        "All files are released under the two-clause BSD licence (see COPYING).": ["BSD-2-Clause"],
+        "Licensed under the Mozilla Public License 2.0.": ["MPL-2.0"], "Released under CC0 1.0 Universal.": ["CC0-1.0"],
+        "                              Apache License\n                        Version 2.0, January 2004\n"
+        "                     http://www.apache.org/licenses/\n": ["Apache-2.0"],
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n": ["GPL-3.0-only"],
+        "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999": ["LGPL-2.1-only"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+        "# SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note)": ["GPL-2.0-only", "linux-syscall-note"],
+        # These only mention a licence.
+        "We compared the MIT License with the Apache License, Version 2.0.": [], "GPL and BSD differ.": [],
+        "He released under pressure the MIT rowing team.": [], "A license for MIT students costs little.": []}
+    for text, want in cases.items():
+        for written in (text, f"Some words.\n{text}\nMore words follow here"):
+            assert licences.may_have_notice(written.encode()) or not want
+            assert licences.licences(licences.known_sentences(written)) == want, written
+
+
 def test_published_wordings():
     wordings = {
         "apache_2": 'Licensed under the Apache License, Version 2.0 (the "License");',
@@ -198,6 +225,7 @@ def test_published_wordings():
         "cc_by": "Released under Creative Commons Attribution 4.0 International.",
         "unlicense": "This is free and unencumbered software released into the public domain.",
         "spdx": "SPDX-License-Identifier: MIT",
+        "named": "Licensed under the BSD 3-Clause License.",
     }
     assert set(wordings) == set(licences.SENTENCES)
     for name, text in wordings.items():
