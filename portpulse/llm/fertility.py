@@ -23,6 +23,10 @@ _WINDOW = 8
 MIN_WORDS = 20
 #: Documents fail when repeated 8-word windows hold more of their words, in percent.
 MAX_REPEAT = 30
+#: A language of fewer documents is judged by the common languages of its script.
+MIN_DOCUMENTS = 20
+#: Scripts differ if their shares of ASCII bytes differ by more than this.
+SCRIPT_GAP = 0.3
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 FERTILITY = "n_tokens long, chars_per_token double, byte_share double, entropy double"
@@ -98,7 +102,10 @@ def token_measures(text: str, code: PieceCoder) -> tuple[int, float | None, floa
 
 
 def measured(docs: DataFrame, keep: list[str], model_file: str | None = None, text: str = "text") -> DataFrame:
-    """Columns ``keep`` and the fields of ``COUNTS`` and ``FERTILITY``."""
+    """Columns ``keep``, the fields of ``COUNTS`` and ``FERTILITY``, and ascii_share.
+
+    A null text counts as an empty one, whose shares and means are null.
+    """
     model_file = model_file or default_model()
 
     def start():
@@ -106,11 +113,13 @@ def measured(docs: DataFrame, keep: list[str], model_file: str | None = None, te
 
         def work(block: TextBlock):
             tokens = [token_measures(block.text(i), code) for i in range(block.n)]
-            return [*block_counts(block), *map(list, zip(*tokens, strict=True))]
+            plain, size = block.sums(block.data < 128).tolist(), np.diff(block.offsets).tolist()
+            return [*block_counts(block), *map(list, zip(*tokens, strict=True)),
+                    [a / n if n else None for a, n in zip(plain, size, strict=True)]]
 
         return work
 
-    return map_texts(docs, keep, f"{COUNTS}, {FERTILITY}", start, text)
+    return map_texts(docs, keep, f"{COUNTS}, {FERTILITY}, ascii_share double", start, text)
 
 
 def language_key(lang: str | Column) -> Column:
@@ -128,15 +137,20 @@ def bands(measures: DataFrame, lang: str = "lang") -> DataFrame:
 
     ``usual`` is an array: an untagged document may be in any language, so 'und'
     has the values of all the others, and its own only if there are no others.
+    A language of fewer than ``MIN_DOCUMENTS`` documents has the values of the
+    common languages of its script, if there are any, since a few documents would
+    only be compared with themselves.
     """
     own = (measures.where("n_tokens > 0").groupBy(language_key(lang).alias("language"))
-           .agg(F.struct(*[F.percentile_approx(c, 0.5, 1000).alias(c)
-                           for c in ("chars_per_token", "byte_share", "entropy")],
+           .agg(F.count("*").alias("n"), F.struct(*[F.percentile_approx(c, 0.5, 1000).alias(c)
+                           for c in ("chars_per_token", "byte_share", "entropy", "ascii_share")],
                          F.percentile_approx("chars_per_token", [0.25, 0.75], 1000).alias("quartiles")).alias("own")))
-    others = own.where("language <> 'und'").agg(F.collect_list("own").alias("others"))
-    untagged = (F.col("language") == "und") & (F.size("others") > 0)
-    return own.crossJoin(others).select(
-        "language", F.when(untagged, F.col("others")).otherwise(F.array("own")).alias("usual"))
+    known = (F.col("language") != "und") & (F.col("n") >= MIN_DOCUMENTS)
+    others = own.where(known).agg(F.collect_list("own").alias("others"))
+    alike = F.when(F.col("language") == "und", F.col("others")).otherwise(F.filter(
+        "others", lambda x: F.abs(x["ascii_share"] - F.col("own.ascii_share")) <= SCRIPT_GAP))
+    return own.crossJoin(others).select("language", F.when(~known & (F.size(alike) > 0), alike)
+                                        .otherwise(F.array("own")).alias("usual"))
 
 
 def verdict(measures: DataFrame, lang: str = "lang", reach: float = 1.5, least_width: float = 0.05,
@@ -153,7 +167,7 @@ def verdict(measures: DataFrame, lang: str = "lang", reach: float = 1.5, least_w
     under ``entropy_share`` of the median.  All bands widen by
     ``noise / sqrt(tokens)``: the length of a token varies by about half its mean,
     so 2 allows for four standard errors of a short text.  A document without a
-    language tag passes if it fits any language.
+    language tag, or in a rare language, passes if it fits any of several common ones.
     """
     usual = F.broadcast(bands(measures, lang))
     x = measures.withColumn("language", language_key(lang)).join(usual, "language", "left")

@@ -1,4 +1,4 @@
-"""Totals of a group beside each of its rows, however large the group is."""
+"""Values of a group beside each of its rows, however large the group is."""
 
 from __future__ import annotations
 
@@ -9,18 +9,28 @@ from pyspark.sql import functions as F
 COMMON = 1000
 
 
-def with_total(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """``df`` with ``name``: the sum of ``value`` over the rows with an equal ``group``.
+def with_group(df: DataFrame, groups: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """Inner join of ``df`` with ``groups``, which has one row for each value of ``keys``.
 
-    Nulls form a group.  The sum is null beyond 64 bits.  Rows of common groups
-    stay where they are, since those groups' totals are few and go to every task;
-    only the others are shuffled.  ``df`` is read several times.
+    ``count`` names the column of ``groups`` with the number of rows in ``df``; it
+    is dropped.  Nulls are equal.  Rows of common groups stay where they are, since
+    those groups are few and go to every task; only the others are shuffled.
+    Both tables are read several times.
     """
-    keyed = df.withColumn("_group", F.struct(group))
-    totals = keyed.groupBy("_group").agg(F.count("*").alias("_n"), F.try_sum(value).alias(name))
-    rows = df.count()
-    common = F.broadcast(totals.where(F.col("_n") * COMMON > rows).drop("_n"))
-    rare = totals.where(F.col("_n") * COMMON <= rows).drop("_n")
+    rows = groups.agg(F.sum(count)).first()[0] or 0
+    keyed = df.withColumn("_group", F.struct(*keys))
+    values = groups.withColumn("_group", F.struct(*keys)).drop(*keys)
+    common = F.broadcast(values.where(F.col(count) * COMMON > rows).drop(count))
+    rare = values.where(F.col(count) * COMMON <= rows).drop(count)
     out = keyed.join(common, "_group").unionByName(
         keyed.join(common.select("_group"), "_group", "left_anti").join(rare, "_group"))
     return out.drop("_group")
+
+
+def with_total(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """``df`` with ``name``: the sum of ``value`` over the rows with an equal ``group``.
+
+    Nulls form a group.  The sum is null beyond 64 bits.
+    """
+    totals = df.groupBy(group).agg(F.count("*").alias("_n"), F.try_sum(value).alias(name))
+    return with_group(df, totals, [group], "_n")

@@ -62,6 +62,13 @@ def visits(x: np.ndarray, centres: np.ndarray, margin: float) -> tuple[np.ndarra
     return home, best[:, None] - near <= margin * apart[home] + 1e-9
 
 
+def _slices(batches: Iterator[pa.RecordBatch], cells: int) -> Iterator[pa.RecordBatch]:
+    """Pieces of the batches for which a table of rows by cells has about a million fields."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, max(1, (1 << 20) // cells)):
+            yield batch.slice(first, max(1, (1 << 20) // cells))
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     flat = column.flatten().to_numpy(zero_copy_only=False)
     return flat.reshape(len(column), -1)
@@ -106,11 +113,10 @@ def _linked(distinct: DataFrame, width: int, n: int, least: float, margin: float
     # How many residents and visitors each cell has decides its blocks.
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, k), np.int64)
-        for batch in batches:
-            if batch.num_rows:
-                home, seen = visits(unit_rows(_matrix(batch.column(0))), centres, margin)
-                total[0] += np.bincount(home, minlength=k)
-                total[1] += seen.sum(0)
+        for batch in _slices(batches, k):
+            home, seen = visits(unit_rows(_matrix(batch.column(0))), centres, margin)
+            total[0] += np.bincount(home, minlength=k)
+            total[1] += seen.sum(0)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(k)), pa.array(total[0]), pa.array(total[1])],
                                          names=["cell", "residents", "seen"])
 
@@ -121,9 +127,7 @@ def _linked(distinct: DataFrame, width: int, n: int, least: float, margin: float
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each vector to the block comparisons that it takes part in."""
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _slices(batches, k):
             home, seen = visits(unit_rows(_matrix(batch.column(0))), centres, margin)
             reps = batch.column(1).to_numpy()
             rows, cells, left, right, side = [], [], [], [], []

@@ -1,13 +1,18 @@
 """Near-duplicate texts by SimHash fingerprints.
 
 A fingerprint condenses a text's word shingles to 64 bits; texts that differ
-a little differ in a few bits.  Links are found in an inverted index on the
-fingerprint's bytes.  ``b`` differing bits spoil at most ``b`` of the eight
-bytes, so two linked fingerprints share at least ``8 - b`` bytes at the same
-positions.  Each distinct fingerprint is posted once for every choice of that
-many positions; a posting list then holds fingerprints that may differ only in
-the other ``b`` bytes, at most ``256 ** b`` of them however many texts there
-are.  Pairs of a list are tallied by shared bytes and verified by bits.
+a little differ in a few bits.  Links are found in an inverted index
+on the fingerprint's bytes.  ``b`` differing bits spoil at most ``b`` of the
+eight bytes, so two linked fingerprints share at least ``8 - b`` bytes at the
+same positions, and all but ``b`` of the four pairs of neighbouring bytes.  Each
+distinct fingerprint is posted once for every choice of that many pairs.  The
+pairs of fingerprints in a posting list are tallied by the bytes they share;
+those with enough of them are verified by bits.
+
+Lists of very similar fingerprints may grow long.  Their members are posted
+again under single bytes, for every choice of ``8 - b`` of them; such a list holds
+fingerprints that differ only in the other ``b`` bytes, at most ``256 ** b`` of them
+however many texts there are.
 """
 
 from __future__ import annotations
@@ -20,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from portpulse.llm.group_totals import with_group
 from portpulse.llm.text_blocks import TextBlock, map_texts, unused, xxh64
 from portpulse.operators.graph import connected_components
 from portpulse.session import checkpoint_root
@@ -27,7 +33,7 @@ from portpulse.session import checkpoint_root
 _U = np.uint64
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-#: Up to this many fingerprints, a posting list's pairs are compared directly.
+#: Up to this many fingerprints, a posting list's pairs are tallied directly.
 SHORT_LIST = 64
 
 
@@ -146,18 +152,31 @@ def links_of_lists(lists: list[np.ndarray], free: list[int], max_bits: int) -> t
     return v[ends[moved]], v[ends[root[moved]]]
 
 
+def _signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def _posted(distinct: DataFrame, width: int, max_bits: int) -> DataFrame:
+    """(choice, shared, fingerprint): each fingerprint under every choice of all
+    but ``max_bits`` of its groups of ``width`` bytes, where ``choice`` is the mask
+    of the others."""
+    one = (1 << 8 * width) - 1
+    free = [_signed(sum(one << 8 * width * k for k in chosen)) for chosen in combinations(range(8 // width), max_bits)]
+    choices = F.array(*[F.lit(m).cast("long") for m in free])
+    return (distinct.select("fingerprint", F.explode(choices).alias("choice"))
+            .withColumn("shared", F.col("fingerprint").bitwiseAND(F.bitwise_not("choice"))))
+
+
 def fingerprint_components(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
     """(fingerprint, group) for every fingerprint linked to another one."""
-    masks = []
-    for free in combinations(range(8), max_bits):
-        spoilt = sum(0xFF << 8 * k for k in free)
-        masks.append((~spoilt & (1 << 64) - 1, spoilt))
-    signed = [m - (1 << 64) if m >> 63 else m for m, _ in masks]
-    keep = F.array(*[F.lit(m).cast("long") for m in signed])
-    lists = (distinct.select("fingerprint", F.posexplode(keep).alias("choice", "mask"))
-             .groupBy("choice", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("shared"))
-             .agg(F.collect_list("fingerprint").alias("posted"))
-             .where(F.size("posted") > 1).select("choice", "posted"))
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    coarse = _posted(distinct.repartition(tasks, "fingerprint"), 2, max_bits)
+    sizes = coarse.groupBy("choice", "shared").count().where("count > 1").checkpoint()
+    short = coarse.join(sizes.where(F.col("count") <= SHORT_LIST), ["choice", "shared"], "left_semi")
+    long = coarse.join(sizes.where(F.col("count") > SHORT_LIST), ["choice", "shared"], "left_semi")
+    again = _posted(long.select("fingerprint").distinct().repartition(tasks, "fingerprint"), 1, max_bits)
+    lists = short.unionByName(again).groupBy("choice", "shared").agg(F.collect_list("fingerprint").alias("posted"))
+    lists = lists.where(F.size("posted") > 1).select("choice", "posted")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,7 +185,7 @@ def fingerprint_components(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
             posted = batch.column(1)
             flat = posted.flatten().to_numpy(zero_copy_only=False).view(_U)
             cuts = np.cumsum(np.diff(posted.offsets.to_numpy()))[:-1]
-            free = [masks[c][1] for c in batch.column(0).to_pylist()]
+            free = batch.column(0).to_numpy().view(_U).tolist()
             a, b = links_of_lists(np.split(flat, cuts), free, max_bits)
             yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))],
                                              names=["src", "dst"])
@@ -190,11 +209,11 @@ def near_duplicate_groups(prints: DataFrame, id_column: str = "doc_id", max_bits
     component id of their group; it is null where no row of the group has one.
     """
     checkpoint_root(prints.sparkSession)
-    distinct = prints.groupBy("fingerprint").agg(F.min(id_column).alias("_least")).checkpoint()
+    distinct = prints.groupBy("fingerprint").agg(F.min(id_column).alias("_least"), F.count("*").alias("_n")).checkpoint()
     named = distinct.join(fingerprint_groups(distinct.select("fingerprint"), max_bits), "fingerprint")
     least = named.groupBy("group").agg(F.min("_least").alias("component_id"))
-    named = named.join(least, "group").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint")
+    named = named.join(least, "group").select("fingerprint", "component_id", "_n").checkpoint()
+    return with_group(prints, named, ["fingerprint"], "_n")
 
 
 def hex_digits(fingerprint: str | Column) -> Column:
@@ -216,8 +235,9 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str =
     numbered = docs.withColumn(row, F.monotonically_increasing_id())
     marked = fingerprints(numbered, numbered.columns, shingle, text, mark).checkpoint()
     prints = marked.select(F.col(id_column).alias("id"), F.col(row).alias("row"), F.col(mark).alias("fingerprint"))
-    groups = fingerprint_groups(prints.select("fingerprint").distinct().checkpoint(), max_bits)
-    survivors = (prints.join(groups, "fingerprint")
-                 .groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("least"))
+    # Exact copies leave one row each before they meet.
+    first = prints.groupBy("fingerprint").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("least")).checkpoint()
+    groups = fingerprint_groups(first.select("fingerprint"), max_bits)
+    survivors = (first.join(groups, "fingerprint").groupBy("group").agg(F.min("least").alias("least"))
                  .select(F.col("least.row").alias(row)))
     return marked.join(survivors, row, "left_semi").select(docs.columns)

@@ -49,9 +49,10 @@ def test_noise_is_rejected(spark):
 
 def kept_rows(spark, rows):
     """Ids that pass among (id, language, characters per token) of long documents, measures made up for the test."""
-    measures = spark.createDataFrame([(i, lang, 900, 0, 40000, float(c), 0.0, 7.5) for i, (lang, c) in rows.items()],
+    measures = spark.createDataFrame([(i, lang, 900, 0, 40000, float(c), 0.0, 7.5, 0.1 if lang == "ja" else 1.0)
+                                      for i, (lang, c) in rows.items()],
                                      "doc_id int, lang string, n_words long, n_repeat_words long, n_tokens long, "
-                                     "chars_per_token double, byte_share double, entropy double")
+                                     "chars_per_token double, byte_share double, entropy double, ascii_share double")
     return {r.doc_id for r in fertility.verdict(measures).where("kept").collect()}
 
 
@@ -70,6 +71,12 @@ def test_untagged_documents_may_be_in_any_language(spark):
     assert kept_rows(spark, alone | noise) == set(alone)
 
 
+def test_rare_languages_are_judged_by_common_ones_of_their_script(spark):
+    common = {i: ("en", 2.6 + i / 1000) for i in range(30)}
+    # Random letters may not set the band of their own tag; a script of its own may.
+    assert kept_rows(spark, common | {100: ("zz", 1.5), 101: ("nl", 2.6), 102: ("ja", 1.1)}) == {*common, 101, 102}
+
+
 def test_exact_spans_equal_patterns():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
                 "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
