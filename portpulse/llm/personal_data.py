@@ -4,17 +4,20 @@ Four kinds are found: e-mail addresses, IPv4 addresses, payment card numbers
 and international phone numbers.  Exact formats follow fixed rules.  A
 character tagger, trained on labelled spans in windows of the corpus' own
 language, adds what people write in looser ways: "(743) 555-3824" or
-"name @ host.org".  Whole texts are tagged in overlapping windows; each
-character takes its tag from the window it is most central in, and the spans
-are then joined, checked and reconciled with the exact ones.
+"ann at mail dot org".  Whole texts are tagged in overlapping windows; each
+character takes its tag from the window it is most central in.  The spans are
+then joined, cut at words, and kept if they spell a possible address or number
+and leave the exact ones alone.
 
-A span of any kind holds a digit or an at sign, so windows without either
-can't add one and are not decoded.
+A span of any kind holds a digit, an at sign, the word dot or an at in
+brackets, so windows without any of them can't add one and are not decoded.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -35,6 +38,14 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOCAL_SET = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _SIGN = np.isin(np.arange(256), list(b"0123456789@"))
+_SPELLED = r"\bdot\b|[(\[{] ?at ?[)\]}]"
+_SPELLED_BYTES = re.compile(_SPELLED.encode(), re.I)
+_NEAR = re.compile("[0-9@]|" + _SPELLED, re.I)
+#: How a sign may be written out, and what the kinds look like when it is not.
+_WRITTEN = {"@": re.compile(r"\s*(@|[(\[{]\s?at\s?[)\]}]|\bat\b)\s*", re.I),
+            ".": re.compile(r"\s*(\.|[(\[{]\s?dot\s?[)\]}]|\bdot\b)\s*", re.I)}
+_FORM = {"email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), "ip": re.compile(r"[0-9]{1,3}(\.[0-9]{1,3}){3}"),
+         "card": re.compile(r"[0-9]([ .-]?[0-9])+"), "phone": re.compile(r"\+?[0-9(]([ ().-]{0,2}[0-9])+")}
 
 
 def luhn(digits: str) -> bool:
@@ -87,9 +98,14 @@ def _examples(rng: np.random.Generator) -> tuple[str, int]:
     kind = int(rng.integers(-3, 4))
     if kind == 0:
         host = pick(".", "-", "").join([word(), word()]) + "." + pick("com", "org", "net", "example.com")
-        return pick(word(), d(2), word() + "." + word(), word() + d(2)) + pick("@", "@", " @ ", "@ ") + host, 0
+        name = pick(word(), word() + "." + word(), word() + d(2))
+        if rng.random() < 0.5:
+            return name + pick("@", "@", " @ ", "@ ") + host, 0
+        plain = (" at ", " dot ")
+        at, dot = pick(plain, plain, plain, (" AT ", " DOT "), (" [at] ", " [dot] "), (" (at) ", " (dot) "), ("(at)", "."))
+        return name + at + host.replace(".", dot), 0
     if kind == 1:
-        return pick(".", ".", " . ").join(str(x) for x in rng.integers(0, 256, 4)), 1
+        return pick(".", ".", " . ", " dot ").join(str(x) for x in rng.integers(0, 256, 4)), 1
     if kind == 2:
         return pick(" ", "-", "", ".").join([d(4), d(4), d(4), d(4)]), 2
     if kind == 3:
@@ -97,7 +113,8 @@ def _examples(rng: np.random.Generator) -> tuple[str, int]:
         return pick("+" + d(1) + " ", "+" + d(2) + " ", "", "") + area + d(3) + pick("-", " ", ".") + d(4), 3
     return pick(lambda: f"{d(4)}-{d(2)}-{d(2)}", lambda: f"${d(2)},{d(3)}.{d(2)}", lambda: "".join(
         rng.choice(list("0123456789abcdef"), 32)), lambda: f"version {d(1)}.{d(1)}.{d(1)}", lambda: d(4),
-        lambda: f"{d(2)}:{d(2)}", lambda: f"@{word()}", lambda: f"{d(3)} {word()} {d(2)}")(), -1
+        lambda: f"{d(2)}:{d(2)}", lambda: f"@{word()}", lambda: f"{d(3)} {word()} {d(2)}",
+        lambda: f"{word()} at {word()} {word()}", lambda: f"a dot {word()}", lambda: f"at the dot {word()} {word()}")(), -1
 
 
 def labelled_windows(snippets: list[str], n: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -123,13 +140,14 @@ def labelled_windows(snippets: list[str], n: int, seed: int = 0) -> tuple[np.nda
     return x, y
 
 
-def train_tagger(docs: DataFrame, text: str = "text", windows: int = 3000) -> CharTagger:
+def train_tagger(docs: DataFrame, text: str = "text", windows: int = 6000) -> CharTagger:
     """Train on snippets of at most SNIPPETS texts, chosen by a hash of the text."""
-    words = F.regexp_replace(F.substring(text, 1, 4 * WINDOW), "[0-9@]", "")
+    start = 1 + F.pmod(F.xxhash64(text), F.greatest(F.length(text) - 4 * WINDOW, F.lit(1))).cast("int")
+    words = F.regexp_replace(F.substr(F.col(text), start, F.lit(4 * WINDOW)), "[0-9@]", "")
     rows = (docs.where(F.length(text) > 0).select(words.alias("s"), F.xxhash64(text).alias("h"))
             .distinct().orderBy("h").limit(SNIPPETS).collect())
     tagger = CharTagger(len(KINDS))
-    tagger.fit(*labelled_windows([r.s for r in rows], windows))
+    tagger.fit(*labelled_windows([r.s for r in rows], windows), epochs=5)
     return tagger
 
 
@@ -139,7 +157,7 @@ def _tagged(tagger: CharTagger, texts: list[str]) -> list[list[Span]]:
     windows, places = [], []
     for k, text in enumerate(texts):
         x = np.concatenate([np.zeros(half, np.int64), codes(text), np.zeros(WINDOW, np.int64)])
-        signs = np.array([m.start() for m in re.finditer("[0-9@]", text)])
+        signs = np.array([m.start() for m in _NEAR.finditer(text)], np.int64)
         # Window w reads from half * (w - 1) and decides on the quarter around its middle.
         near = np.unique(np.concatenate([signs // half + s for s in (-1, 0, 1, 2)])) if len(signs) else signs
         for w in near[(near >= 0) & (near * half < len(text) + half)]:
@@ -167,30 +185,62 @@ def _tagged(tagger: CharTagger, texts: list[str]) -> list[list[Span]]:
     return spans
 
 
-_LOOSE = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+ ?@ ?[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]{1,3}( ?\. ?[0-9]{1,3}){3}"),
-    "card": re.compile(r"[0-9]{4}([ .-]?[0-9]{2,6}){2,4}"),
-    "phone": re.compile(r"(\+?[0-9]{1,3}[ .-])?\(?[0-9]{2,4}\)?[ .-]{1,2}[0-9]{3,4}[ .-][0-9]{3,4}"),
-}
+def _possible(kind: str, piece: str) -> bool:
+    """Whether a piece of text is an address or number, once its signs are no longer spelled out."""
+    if kind in ("email", "ip"):
+        piece = _WRITTEN["."].sub(".", piece)
+    if kind == "email":
+        piece = _WRITTEN["@"].sub("@", piece)
+    return _FORM[kind].fullmatch(piece) is not None and _valid(kind, piece)
+
+
+_MORE = re.compile(r"((\.|\s?[(\[{]\s?dot\s?[)\]}]\s?|\s+dot\s+)[A-Za-z0-9-]+)+", re.I)
+
+_HANGING = re.compile(r"\s*(\.|[(\[{]\s?dot\s?[)\]}]|\bdot)\s*$", re.I)
+
+
+def _trimmed(text: str, span: Span) -> Span | None:
+    """The longest run of whole words in a tagged span that is a possible one.
+
+    No digits are left out, since part of a number is another number, and an
+    address goes on as long as its domain does.
+    """
+    start, end, kind = span
+    while start and text[start - 1].isalnum() and text[start].isalnum():
+        start -= 1
+    while end < len(text) and text[end].isalnum() and text[end - 1].isalnum():
+        end += 1
+    if kind == "email":
+        end -= len(text[start:end]) - len(_HANGING.sub("", text[start:end]))
+        more = _MORE.match(text, end)
+        end = more.end() if more else end
+    words = [(m.start(), m.end()) for m in re.finditer(r"\S+", text[start:end])][:12]
+    for size in range(len(words), 0, -1):
+        for i in range(len(words) - size + 1):
+            a, b = start + words[i][0], start + words[i + size - 1][1]
+            b -= len(text[a:b]) - len(text[a:b].rstrip(".,;:!?"))
+            whole = kind == "email" or _digits(text[start:end]) == _digits(text[a:b])
+            if b > a and whole and _possible(kind, text[a:b]):
+                return a, b, kind
+    return None
 
 
 def reconciled(text: str, exact: list[Span], tagged: list[Span]) -> list[Span]:
-    """Exact spans, and the tagged ones that are plausible and touch none of
-    the exact ones nor stand inside a longer word or number."""
+    """Exact spans, and the possible ones among the tagged that touch no other."""
     out = sorted(exact)
-    for start, end, kind in tagged:
-        # The tagger may be a character or a word off; the format tells where the span ends.
-        low, high = text.rfind("\n", 0, start) + 1, text.find("\n", end)
-        low, high = max(low, start - 12), min(len(text) if high < 0 else high, end + 12)
-        match = next((m for m in _LOOSE[kind].finditer(text, low, high) if m.start() < end and m.end() > start), None)
-        if match is None:
+    starts, ends = [s for s, _, _ in out], list(accumulate((e for _, e, _ in out), max))
+    last = 0
+    for span in sorted(tagged):
+        before = bisect_left(starts, span[1])
+        if before and ends[before - 1] > span[0]:
+            continue
+        span = _trimmed(text, span)
+        if span is None or span[0] < last:
             continue
-        start, end = match.span()
-        piece = match[0].replace(" ", "") if kind == "ip" else match[0]
-        if (_valid(kind, piece) and not any(c.isalnum() for c in text[max(0, start - 1):start] + text[end:end + 1])
-                and all(end <= s or start >= e for s, e, _ in out)):
-            out.append((start, end, kind))
+        before = bisect_left(starts, span[1])
+        if not before or ends[before - 1] <= span[0]:
+            out.append(span)
+            last = span[1]
     return out
 
 
@@ -201,7 +251,8 @@ def found(docs: DataFrame, keep: list[str], tagger: CharTagger, text: str = "tex
         def work(block: TextBlock):
             exact: list[list[Span]] = [[] for _ in range(block.n)]
             spans = list(exact)
-            rows = np.flatnonzero(block.sums(_SIGN[block.data])).tolist()
+            signs = block.sums(_SIGN[block.data])
+            rows = [i for i in range(block.n) if signs[i] or _SPELLED_BYTES.search(block.raw(i))]
             texts = [block.text(i) for i in rows]
             for i, whole, tagged in zip(rows, texts, _tagged(tagger, texts), strict=True):
                 exact[i] = exact_spans(whole)

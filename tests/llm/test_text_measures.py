@@ -5,6 +5,7 @@ All addresses and numbers here are made up for the tests.
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -102,7 +103,8 @@ def test_exact_spans_equal_patterns():
 def test_tagger_adds_loose_formats(spark):
     filler = "some words about nothing in particular that go on for a while "
     texts = [filler + "write to ann.lee @ mail.org today", filler + "or call (743) 555-3824 after noon, " + filler,
-             filler + "x1@y.org", filler + "on 2024-05-01 for $12,300.00", None, ""]
+             filler + "x1@y.org", filler + "on 2024-05-01 for $12,300.00", None, "",
+             filler + "ask kim.roe at mail dot org, or look at the dot on the map, " + filler]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     tagger = personal_data.train_tagger(docs)
     x, y = personal_data.labelled_windows([filler * 3], 500, seed=5)
@@ -112,6 +114,31 @@ def test_tagger_adds_loose_formats(spark):
     assert got[1].spans == f"phone:{start}:{start + 14}" and got[1].n_phone == 0
     assert got[0].spans.startswith("email:") and got[2].n_email == 1
     assert got[3].spans == got[4].spans == got[5].spans == ""
+    start = texts[6].index("kim")
+    assert got[6].spans == f"email:{start}:{start + 23}" and got[6].n_email == 0
+    # Held-out spans in forms that the exact rules don't know, set into the text.
+    rng, hits, wrong, total = np.random.default_rng(7), 0, 0, 0
+    for _ in range(300):
+        span, kind = personal_data._examples(rng)
+        text = f"{filler}{span} {filler}"
+        exact = personal_data.exact_spans(text)
+        want = (len(filler), len(filler) + len(span), personal_data.KINDS[kind])
+        new = set(personal_data.reconciled(text, exact, personal_data._tagged(tagger, [text])[0])) - set(exact)
+        if kind >= 0 and not exact and personal_data._possible(want[2], span):
+            total += 1
+            hits += want in new
+        wrong += len(new - {want})
+    assert total > 40 and hits > 0.7 * total and wrong < 0.1 * total
+
+
+def test_many_spans_are_reconciled_in_one_pass():
+    piece = "a1@b.org or (743) 555-3824, "
+    text = piece * 40_000
+    exact = [(i * len(piece), i * len(piece) + 8, "email") for i in range(40_000)]
+    tagged = [(s + 12, s + 26, "phone") for s, _, _ in exact] + [(s + 3, s + 9, "email") for s, _, _ in exact]
+    start = time.perf_counter()
+    got = personal_data.reconciled(text, exact, tagged)
+    assert sorted(got) == sorted(exact + tagged[:40_000]) and time.perf_counter() - start < 20
 
 
 def test_score_learns_noise(spark):
