@@ -93,7 +93,8 @@ def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
     books = vector_codes.fit(vectors)
     codes = vector_codes.encoded(vectors, books, ["vec_id", "label"]).checkpoint()
     return group_totals.with_total(codes, "label", "error", "label_error").select(
-        "vec_id", "code", "error", "label_error", F.lit(books.digest() if books else None).alias("codebooks_sha256"))
+        "vec_id", "code", "error", "label_error",
+        F.lit(books.digest() if books else None).cast("string").alias("codebooks_sha256"))
 
 
 def source_term_divergence(spark: SparkSession, root: str) -> DataFrame:
