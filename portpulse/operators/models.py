@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from portpulse.functions.time import wall_micros
 from portpulse.operators.intervals import SERIES, TIME, linked_instants
+from portpulse.session import checkpoint_root
 
 # Robust z-score scale: 1.4826 x MAD estimates a normal standard deviation.
 MAD_TO_SIGMA = 1.4826
@@ -68,15 +69,21 @@ def freeze_forecast(log: DataFrame, half_life_hours: float = 72.0, prior_strengt
                     F.coalesce(F.col("transitions"), F.lit(0)).cast("long").alias("transitions")))
 
 
-def _robust_z(df: DataFrame, value: str, by: str, min_scale: float,
-              accuracy: int = 10000) -> DataFrame:
-    med = df.groupBy(by).agg(F.percentile_approx(value, 0.5, accuracy).alias(f"_{value}_med"))
-    dev = df.join(med, by).withColumn(f"_{value}_dev", F.abs(F.col(value) - F.col(f"_{value}_med")))
-    mad = dev.groupBy(by).agg(F.percentile_approx(f"_{value}_dev", 0.5, accuracy).alias(f"_{value}_mad"))
-    scale = F.greatest(F.col(f"_{value}_mad") * F.lit(MAD_TO_SIGMA), F.lit(min_scale))
-    return (dev.join(mad, by)
-            .withColumn(f"z_{value}", (F.col(value) - F.col(f"_{value}_med")) / scale)
-            .drop(f"_{value}_med", f"_{value}_dev", f"_{value}_mad"))
+def _robust_z(df: DataFrame, scales: dict[str, float], by: str, accuracy: int = 10000) -> DataFrame:
+    """Add ``z_<c>`` for each column of ``scales``: its distance from the median of
+    the rows with an equal ``by``, over their median absolute deviation, which is
+    never taken as less than the column's scale."""
+    def median(value: F.Column, name: str) -> F.Column:
+        return F.percentile_approx(value, 0.5, accuracy).alias(name)
+
+    middle = df.groupBy(by).agg(*[median(F.col(c), f"_med_{c}") for c in scales])
+    spread = df.join(middle, by).groupBy(by, *[f"_med_{c}" for c in scales]).agg(
+        *[median(F.abs(F.col(c) - F.col(f"_med_{c}")), f"_mad_{c}") for c in scales])
+    scored = df.join(spread, by)
+    for c, least in scales.items():
+        scale = F.greatest(F.col(f"_mad_{c}") * F.lit(MAD_TO_SIGMA), F.lit(least))
+        scored = scored.withColumn(f"z_{c}", (F.col(c) - F.col(f"_med_{c}")) / scale).drop(f"_med_{c}", f"_mad_{c}")
+    return scored
 
 
 def flap_anomaly_scores(log: DataFrame, threshold: float = 3.5, min_changes_scale: float = 1.0,
@@ -101,8 +108,9 @@ def flap_anomaly_scores(log: DataFrame, threshold: float = 3.5, min_changes_scal
         F.sum(secs).alias("_all_s"))
     per_day = per_day.withColumn(
         "closed_share", F.when(F.col("_all_s") > 0, F.col("_bad_s") / F.col("_all_s")).otherwise(F.lit(0.0)))
-    scored = _robust_z(_robust_z(per_day, "changes", "day", min_changes_scale),
-                       "closed_share", "day", min_share_scale)
+    # One row for each series and day, read three times.
+    checkpoint_root(log.sparkSession)
+    scored = _robust_z(per_day.checkpoint(), {"changes": min_changes_scale, "closed_share": min_share_scale}, "day")
     score = F.greatest(F.col("z_changes"), F.col("z_closed_share"), F.lit(0.0))
     return scored.select(*keys, "day", F.col("changes").cast("long").alias("changes"), "closed_share",
                          score.alias("score"), (score > F.lit(threshold)).alias("flagged"))
