@@ -23,14 +23,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portpulse.llm.group_totals import with_group
 from portpulse.llm.simhash import local_roots
 from portpulse.operators.graph import connected_components
 from portpulse.session import checkpoint_root
 
 #: Aim for so many vectors to a cell; centres are fitted on SAMPLE vectors at most.
 CELL, MAX_CELLS, SAMPLE = 4096, 4096, 32768
-#: Vectors of one side of a comparison.
-BLOCK = 2048
+#: Components on one side of a comparison (16 MB), which is made in tiles of so many vectors.
+BLOCK, TILE = 1 << 21, 2048
+#: Vectors that are dealt out at once.
+SLICE = 1 << 14
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -74,34 +77,46 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
+def _tiles(n: int) -> list[slice]:
+    return [slice(i, i + TILE) for i in range(0, n, TILE)]
+
+
 def compare(a: dict[str, np.ndarray], b: dict[str, np.ndarray], cell: int, same: bool,
             least: float) -> tuple[np.ndarray, ...]:
     """Compare residents ``a`` of a cell with block ``b``: residents or visitors.
 
+    ``visits`` holds a bit for each cell that a vector visits.
     Returns (rep, links, root) of all vectors with a link: how many vectors they
     link to here, and the smallest one that these links reach.
     """
-    linked = a["x"] @ b["x"].T >= least
-    if same:
-        np.fill_diagonal(linked, False)
-    for other in np.unique(b["home"]):  # pairs that also meet in the visitor's home count in the lower cell
-        if other < cell:
-            linked[np.ix_(a["visits"][:, other], b["home"] == other)] = False
-    i, j = np.nonzero(linked)
-    if not len(i):
-        return a["rep"][:0], a["copies"][:0], a["rep"][:0]
-    reps = np.unique(np.concatenate([a["rep"][i], b["rep"][j]]))
-    root = local_roots(len(reps), np.searchsorted(reps, a["rep"][i]), np.searchsorted(reps, b["rep"][j]))
+    reps = np.unique(np.concatenate([a["rep"], b["rep"]]))
+    at_a, at_b = np.searchsorted(reps, a["rep"]), np.searchsorted(reps, b["rep"])
     links = np.zeros(len(reps), np.int64)
-    rows, columns = linked.any(1), linked.any(0)
-    np.add.at(links, np.searchsorted(reps, a["rep"][rows]), (linked @ b["copies"])[rows])
-    if not same:
-        np.add.at(links, np.searchsorted(reps, b["rep"][columns]), (a["copies"] @ linked)[columns])
-    return reps, links, reps[root]
+    forest = [(np.zeros(0, np.int64),) * 2]
+    for s in _tiles(len(at_a)):
+        for t in _tiles(len(at_b)):
+            if same and t.start < s.start:
+                continue
+            i, j = np.nonzero(a["x"][s] @ b["x"][t].T >= least)
+            i, j = i + s.start, j + t.start
+            if same:
+                once = i < j
+            else:  # pairs that also meet in the visitor's home count in the lower cell
+                home = b["home"][j]
+                met = np.unpackbits(a["visits"][i, home >> 3][:, None], axis=1)[np.arange(len(i)), home & 7]
+                once = (home >= cell) | (met == 0)
+            i, j = i[once], j[once]
+            np.add.at(links, at_a[i], b["copies"][j])
+            np.add.at(links, at_b[j], a["copies"][i])
+            met, at = np.unique(np.concatenate([at_a[i], at_b[j]]), return_inverse=True)
+            forest.append((met, met[local_roots(len(met), *np.split(at, 2))]))
+    root = local_roots(len(reps), *(np.concatenate(x) for x in zip(*forest, strict=True)))
+    found = links > 0
+    return reps[found], links[found], reps[root[found]]
 
 
 def _linked(distinct: DataFrame, width: int, n: int, least: float, margin: float) -> DataFrame:
-    """(v, n_links, component_id) of the ``n`` distinct vectors of length ``width``."""
+    """(v, copies, n_links, component_id) of the ``n`` distinct vectors of length ``width``."""
     distinct = distinct.where(F.size("v") == width).checkpoint()
     share = min(1.0, SAMPLE / n)
     sample = distinct.where(F.pmod(F.xxhash64("v"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
@@ -123,44 +138,40 @@ def _linked(distinct: DataFrame, width: int, n: int, least: float, margin: float
     load = {r.cell: (r.residents, r.seen - r.residents) for r in distinct.select("v").mapInArrow(
         count, "cell long, residents long, seen long").groupBy("cell").agg(
         F.sum("residents").alias("residents"), F.sum("seen").alias("seen")).collect()}
-    blocks = np.array([[max(1, -(-load[c][0] // BLOCK)), -(-load[c][1] // BLOCK)] for c in range(k)])
+    # Larger blocks mean fewer copies of each vector.
+    size = max(1, BLOCK // width)
+    blocks = np.array([[max(1, -(-load[c][0] // size)), -(-load[c][1] // size)] for c in range(k)])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each vector to the block comparisons that it takes part in."""
         for batch in _slices(batches, k):
             home, seen = visits(unit_rows(_matrix(batch.column(0))), centres, margin)
             reps = batch.column(1).to_numpy()
-            rows, cells, left, right, side = [], [], [], [], []
-            for i, c in zip(*np.nonzero(seen), strict=True):
-                own, guests = blocks[c]
-                at = int(reps[i]) * 0x9E3779B1 % (1 << 32)
-                if c == home[i]:
-                    b = at % own
-                    pairs = [(min(b, o), max(b, o), int(b > o)) for o in range(own)]
-                    pairs += [(b, own + g, 0) for g in range(guests)]
-                else:
-                    g = own + at % guests
-                    pairs = [(o, g, 1) for o in range(own)]
-                for a, b, s in pairs:
-                    rows.append(i)
-                    cells.append(c)
-                    left.append(a)
-                    right.append(b)
-                    side.append(s)
-            packed = [np.packbits(s).tobytes() for s in seen]
-            taken = batch.take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(cells, pa.int64()), pa.array(left, pa.int64()), pa.array(right, pa.int64()),
-                 pa.array(side, pa.int64()), taken.column(1), taken.column(2), taken.column(0),
-                 pa.array(home[rows], pa.int64()), pa.array([packed[i] for i in rows], pa.binary())],
-                names=["cell", "left", "right", "side", "rep", "copies", "v", "home", "seen"])
+            packed = np.packbits(seen, axis=1)
+            row, cell = np.nonzero(seen)
+            own, guests = blocks[cell].T
+            at = (reps[row].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
+            resident = cell == home[row]
+            mine = np.where(resident, at % own, own + at % np.maximum(guests, 1))
+            # Residents meet all blocks of their cell, visitors those of the residents.
+            ends = np.cumsum(own + np.where(resident, guests, 0))
+            for first in range(0, int(ends[-1]), SLICE):
+                n = np.arange(first, min(first + SLICE, int(ends[-1])))
+                visit = np.searchsorted(ends, n, "right")
+                other = n - np.concatenate([[0], ends])[visit]
+                me, rows = mine[visit], row[visit]
+                taken = batch.take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(cell[visit]), pa.array(np.minimum(me, other)), pa.array(np.maximum(me, other)),
+                     pa.array((me > other).astype(np.int64)), taken.column(1), taken.column(2), taken.column(0),
+                     pa.array(home[rows]), pa.array([packed[i].tobytes() for i in rows], pa.binary())],
+                    names=["cell", "left", "right", "side", "rep", "copies", "v", "home", "seen"])
 
     def meet(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         cell, left, right = (table.column(c)[0].as_py() for c in ("cell", "left", "right"))
         x = unit_rows(_matrix(table.column("v").combine_chunks()))
-        seen = np.unpackbits(np.frombuffer(b"".join(table.column("seen").to_pylist()), np.uint8)
-                             .reshape(len(x), -1), axis=1)[:, :k].astype(bool)
+        seen = np.frombuffer(b"".join(table.column("seen").to_pylist()), np.uint8).reshape(len(x), -1)
         parts = {"x": x, "visits": seen, **{c: table.column(c).to_numpy() for c in ("rep", "copies", "home")}}
         side = table.column("side").to_numpy()
         a, b = ({n: v[side == s] for n, v in parts.items()} for s in (0, 1))
@@ -177,7 +188,7 @@ def _linked(distinct: DataFrame, width: int, n: int, least: float, margin: float
     # A row without any link is its own component.
     return (distinct.select("v", F.col("rep").cast("long").alias("rep"), "copies").join(links, "rep", "left")
             .join(groups.withColumnRenamed("vertex", "rep"), "rep", "left")
-            .select("v", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            .select("v", "copies", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                     F.coalesce("component", "rep").alias("component_id")))
 
 
@@ -204,8 +215,7 @@ def near_duplicates(vectors: DataFrame, id_column: str = "vec_id", vector: str =
         return all_rows.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"),
                                F.col("id").alias("component_id"), F.col("id").isNotNull().alias("kept"))
     known = reduce(DataFrame.unionByName, [_linked(distinct, width, n, least, margin) for width, n in sizes])
-    x = all_rows.withColumn("v", F.when(sound, F.col("v"))).join(known, "v", "left")
-    component = F.coalesce("component_id", "id")
-    return x.select(F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.when(F.col("id").isNotNull(), component).alias("component_id"),
-                    F.coalesce(F.col("id") == component, F.lit(False)).alias("kept"))
+    alone = all_rows.where(~sound).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    out = with_group(good, known.checkpoint(), ["v"], "copies").select("id", "n_links", "component_id").unionByName(alone)
+    return out.select(F.col("id").alias(id_column), "n_links", "component_id",
+                      F.coalesce(F.col("id") == F.col("component_id"), F.lit(False)).alias("kept"))

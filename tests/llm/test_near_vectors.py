@@ -23,10 +23,10 @@ def plain(rows, least):
     return out
 
 
-@pytest.mark.parametrize("cell, block", [(4096, 2048), (40, 16)])
-def test_links_equal_all_pairs(spark, monkeypatch, cell, block):
-    monkeypatch.setattr(near_vectors, "CELL", cell)
-    monkeypatch.setattr(near_vectors, "BLOCK", block)
+@pytest.mark.parametrize("cell, block, tile", [(4096, 1 << 21, 2048), (40, 8 * 16, 2048), (40, 8 * 30, 7), (400, 1 << 21, 50)])
+def test_links_equal_all_pairs(spark, monkeypatch, cell, block, tile):
+    for name, value in (("CELL", cell), ("BLOCK", block), ("TILE", tile), ("SLICE", 100)):
+        monkeypatch.setattr(near_vectors, name, value)
     rng = np.random.default_rng(4)
     x = rng.normal(size=(160, 8))
     for size, noise in ((60, 0.12), (40, 0.2), (20, 0.0)):  # groups around one vector, the last of equal ones
