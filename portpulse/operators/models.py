@@ -55,9 +55,10 @@ def freeze_forecast(log: DataFrame, half_life_hours: float = 72.0, prior_strengt
     fleet = weighted.groupBy("down").agg(
         (F.sum(F.when(F.col("next_down"), F.col("w")).otherwise(F.lit(0.0))) / F.sum("w"))
         .alias("fleet_rate"))
-    last = log.groupBy(*keys).agg(F.max(time).alias("last_seen"))
-    state = (log.join(last, list(keys)).where(F.col(time) == F.col("last_seen"))
-             .groupBy(*keys, "last_seen").agg((F.count_if("is_open") == 0).alias("is_down")))
+    # The greatest pair of time and state: an open row at the last instant wins.
+    latest = F.max(F.struct(F.col(time).alias("t"), F.coalesce("is_open", F.lit(False)).alias("up")))
+    state = log.where(F.col(time).isNotNull()).groupBy(*keys).agg(latest.alias("_last")).select(
+        *keys, F.col("_last.t").alias("last_seen"), (~F.col("_last.up")).alias("is_down"))
     model = (state.join(per_state.withColumnRenamed("down", "is_down"), [*keys, "is_down"], "left")
              .join(fleet.withColumnRenamed("down", "is_down"), "is_down", "left"))
     prior = F.coalesce(F.col("fleet_rate"), F.when(F.col("is_down"), F.lit(1.0)).otherwise(F.lit(0.0)))

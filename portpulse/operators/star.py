@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from portpulse.functions.states import is_open_from_code
 from portpulse.functions.time import duration_exact
+from portpulse.operators.groups import with_group
 from portpulse.operators.results import dedupe_results
 from portpulse.operators.sequence import dense_positions, number_bucket, scan_series
 
@@ -171,7 +172,9 @@ def run_chain_positions(runs: DataFrame) -> DataFrame:
     List ranking by pointer jumping: every run points to an ancestor and
     knows its distance; each round replaces the ancestor by the ancestor's
     ancestor, so a chain of length n settles in about log2(n) rounds of one
-    join each.  State is checkpointed every round.
+    join each.  Runs that point to their chain's head are settled and take no
+    further part, and no two others share an ancestor, so however long a chain
+    is, its runs never meet in one task.  State is checkpointed every round.
     """
     from portpulse.session import checkpoint_root
 
@@ -180,26 +183,21 @@ def run_chain_positions(runs: DataFrame) -> DataFrame:
     pred = links.where(F.col("next_run_id").isNotNull()).select(
         F.col("next_run_id").alias("run_id"), F.col("run_id").alias("_pred"))
     state = (links.select("run_id", "set_id").join(pred, "run_id", "left")
-             .select("run_id", "set_id",
-                     F.coalesce("_pred", "run_id").alias("anc"),
-                     F.when(F.col("_pred").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long")
-                     .alias("dist"))
+             .select("run_id", "set_id", F.coalesce("_pred", "run_id").alias("anc"),
+                     F.col("_pred").isNotNull().cast("long").alias("dist"),
+                     F.col("_pred").isNull().alias("settled"))
              .checkpoint())
-    while True:
+    while not state.where("not settled").isEmpty():
+        # A head is its own ancestor, at no distance.
         hop = state.select(F.col("run_id").alias("anc"), F.col("anc").alias("anc2"),
-                           F.col("dist").alias("dist2"))
-        nxt = (state.join(hop, "anc")
-               .select("run_id", "set_id", F.col("anc2").alias("anc"),
-                       (F.col("dist") + F.col("dist2")).alias("dist"),
-                       (F.col("anc2") != F.col("anc")).alias("_moved"))
-               .checkpoint())
-        moved = nxt.where("_moved").limit(1).count()
-        state = nxt.drop("_moved")
-        if moved == 0:
-            lengths = state.groupBy("anc").agg(F.count(F.lit(1)).alias("chain_length"))
-            return state.join(lengths, "anc").select(
-                "run_id", "set_id", F.col("anc").alias("head_run_id"),
-                F.col("dist").alias("position"), "chain_length")
+                           F.col("dist").alias("dist2"), F.col("settled").alias("settled2"))
+        moved = state.where("not settled").join(hop, "anc").select(
+            "run_id", "set_id", F.col("anc2").alias("anc"), (F.col("dist") + F.col("dist2")).alias("dist"),
+            F.col("settled2").alias("settled"))
+        state = state.where("settled").unionByName(moved).checkpoint()
+    lengths = state.groupBy("anc").agg(F.count("*").alias("chain_length"), F.count("*").alias("_n"))
+    return with_group(state, lengths, ["anc"], "_n").select(
+        "run_id", "set_id", F.col("anc").alias("head_run_id"), F.col("dist").alias("position"), "chain_length")
 
 
 ASSIGN_IDS_SQL = """

@@ -28,6 +28,16 @@ def test_freeze_forecast_beats_fleet_rate_on_held_out_data(spark, data_dir):
     assert scores.model < scores.baseline
 
 
+def test_forecast_takes_the_state_of_the_last_instant(spark):
+    t = datetime(2024, 1, 1)
+    cells = [(1, "a", None, 80, True, t), (2, "a", None, 80, False, t + timedelta(hours=1)),
+             (3, "b", None, 80, False, t), (4, "b", None, 80, True, t), (5, "b", None, 80, False, t),
+             (6, "c", None, 80, False, t)]
+    got = models.freeze_forecast(spark.createDataFrame(cells, LOG)).collect()
+    assert {(r.host, r.last_seen, r.is_down, r.transitions) for r in got} == {
+        ("a", t + timedelta(hours=1), True, 1), ("b", t, False, 0), ("c", t, True, 0)}
+
+
 def test_flap_anomaly_flags_an_injected_flapper(spark):
     start = datetime(2024, 1, 1)
     data = []

@@ -85,6 +85,13 @@ def test_run_chain_positions(spark):
                           (6, 2, 1, 2)], key=repr)
 
 
+def test_long_run_chain(spark):
+    runs = spark.range(1, 1001).selectExpr("id as run_id", "1 as set_id", "timestamp_seconds(id) as run_at")
+    got = st.run_chain_positions(runs).collect()
+    assert sorted((r.run_id, r.head_run_id, r.position, r.chain_length) for r in got) == [
+        (i, 1, i - 1, 1000) for i in range(1, 1001)]
+
+
 def test_assign_ids_is_dense_after_offset(spark):
     df = spark.createDataFrame([(s,) for s in (5, 3, 100, 7, 2_000_000, 1)], "seq long")
     got = rows(st.assign_ids(df, "seq", 10).select("seq", "new_id"))
