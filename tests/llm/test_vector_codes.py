@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from portpulse.llm import group_totals, jobs, vector_codes
+from portpulse.operators import groups
 from tests.helpers import rows
 
 SHAPE = "vec_id long, embedding array<float>, label string, code int"
@@ -91,7 +92,7 @@ def test_job_sums_errors_by_label(spark, tmp_dir):
 
 
 def test_totals_of_common_and_rare_groups(spark, monkeypatch):
-    monkeypatch.setattr(group_totals, "COMMON", 3)
+    monkeypatch.setattr(groups, "COMMON", 3)
     cells = [("a", 1)] * 6 + [(None, 2)] * 5 + [("b", 5), ("c", None), ("c", 4)]
     got = group_totals.with_total(spark.createDataFrame(cells, "g string, v long"), "g", "v", "t")
     totals = {"a": 6, None: 10, "b": 5, "c": 4}
