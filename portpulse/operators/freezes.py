@@ -31,9 +31,11 @@ def freezes(log: DataFrame, time: str = "observed_at") -> DataFrame:
     instant), freeze_instants (how many of them are wide) and answered_at, the
     host's next instant, null if none follows.
     """
-    inst = log.groupBy("host", time).agg(
-        F.max("is_open").cast("int").alias("up"),
-        (F.min("port") < F.max("port")).cast("int").alias("wide"))
+    # One number holds both facts, so the scan needs the same columns of all its
+    # inputs and Spark makes the instants once.
+    wide = F.coalesce((F.min("port") < F.max("port")).cast("int"), F.lit(0))
+    inst = log.groupBy("host", time).agg((2 * F.max("is_open").cast("int") + wide).alias("_state")).select(
+        "host", time, F.floor(F.col("_state") / 2).cast("int").alias("up"), (F.col("_state") % 2).alias("wide"))
     scanned = scan_series(inst, ["host"], time, lead=[time], running=[("ups", "sum", "up", True)])
     # Closed instants with equally many answered ones before them follow each other.
     return (scanned.where("up = 0").groupBy("host", "ups")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from portpulse.functions.time import micros_between
 from portpulse.operators.freezes import freezes
 from portpulse.operators.results import dedupe_results
+from portpulse.operators.sequence import time_bucket
 
 
 def fault_onset(log: DataFrame) -> DataFrame:
@@ -45,21 +46,26 @@ def freeze_warning_signs(results: DataFrame, hours: int = 24) -> DataFrame:
     for each whole number of hours before a freeze with at least one answer.
     """
     seen = dedupe_results(results).where("result_code is not null").withColumn("is_open", F.col("result_code") == 0)
-    answers = (seen.where("is_open and finished_at >= started_at")
+    answers = (seen.where("is_open and finished_at >= started_at and host is not null")
                .select("host", "run_at", micros_between("started_at", "finished_at").alias("delay")))
-    means = answers.groupBy("host").agg(F.avg("delay").alias("mean")).where("mean > 0")
+    # Each hour of a host lists its own freezes, which are few, and knows the first of the later hours.
     starts = freezes(seen, "run_at").select("host", F.col("frozen_at").alias("at"))
-    # A freeze may follow answers of its own day and of those before it; each day lists the freezes it may precede.
-    back = -(-hours // 24)
-    near = (starts.select("host", "at", F.explode(F.sequence(F.lit(0), F.lit(back))).alias("d"))
-            .groupBy("host", F.date_sub(F.to_date("at"), F.col("d")).alias("day")).agg(F.collect_list("at").alias("starts")))
-    next_start = F.array_min(F.filter("starts", lambda x: x > F.col("run_at")))
-    before = (answers.withColumn("day", F.to_date("run_at")).join(near, ["host", "day"]).join(means, "host")
-              .withColumn("next", next_start).withColumn("left", micros_between("run_at", "next"))
-              .where(F.col("left") < hours * 3_600_000_000))
-    return before.groupBy(F.floor(F.col("left") / F.lit(3_600_000_000)).cast("int").alias("hours_before")).agg(
-        F.count_distinct("host", "next").alias("freezes"), F.count("*").alias("answers"),
-        F.avg(F.col("delay") / F.col("mean")).alias("mean_slowdown"))
+    near = (starts.select("host", "at", F.explode(F.sequence(F.lit(0), F.lit(hours))).alias("back"))
+            .groupBy("host", (time_bucket("at", 1) - F.col("back")).alias("hour"))
+            .agg(F.collect_list(F.when(F.col("back") == 0, F.col("at"))).alias("starts"),
+                 F.min(F.when(F.col("back") > 0, F.col("at"))).alias("later")))
+    next_start = F.coalesce(F.array_min(F.filter("starts", lambda x: x > F.col("run_at"))), F.col("later"))
+    found = (answers.withColumn("hour", time_bucket("run_at", 1)).join(near, ["host", "hour"], "left")
+             .select("host", "run_at", "delay", next_start.alias("next")))
+    before = F.floor(micros_between("run_at", "next") / F.lit(3_600_000_000)).cast("int")
+    # One row per host and hour, and one for its other answers, which count for its mean delay only.
+    by_host = found.groupBy("host", F.when(before < hours, before).alias("hours_before")).agg(
+        F.count_distinct("next").alias("freezes"), F.count("*").alias("answers"), F.sum("delay").alias("delay"))
+    host = Window.partitionBy("host")
+    mean = F.sum("delay").over(host) / F.sum("answers").over(host)
+    return (by_host.withColumn("mean", mean).where("mean > 0 and hours_before is not null").groupBy("hours_before")
+            .agg(F.sum("freezes").alias("freezes"), F.sum("answers").alias("answers"),
+                 (F.sum(F.col("delay") / F.col("mean")) / F.sum("answers")).alias("mean_slowdown")))
 
 
 # Expected results (DuckDB).

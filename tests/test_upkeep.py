@@ -43,6 +43,19 @@ def test_answers_slow_down_before_a_freeze(spark):
     assert rows(trends.freeze_warning_signs(results)) == [(0, 1, 1, round(5 / 3, 9)), (21, 1, 1, round(2 / 3, 9))]
 
 
+def test_answers_are_not_shuffled_with_lists_of_freezes(spark, small):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")  # as for tables too large to broadcast
+    try:
+        signs = trends.freeze_warning_signs(read_table(spark, small, "probe_results"))
+        plan = signs._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set(name, before)
+    shuffled = [below for line, below in zip(plan, plan[1:]) if "Exchange hashpartitioning" in line]
+    assert len(shuffled) > 5 and not [line for line in shuffled if "starts#" in line]
+
+
 @pytest.fixture()
 def inventory(spark):
     return spark.createDataFrame([
