@@ -141,6 +141,20 @@ def test_archive_rewrites_only_given_days(spark, tmp_dir):
     assert archive.read_archive(spark, f"{tmp_dir}/arch").count() == 3
 
 
+def test_run_folders_are_written_without_a_process_for_each(spark, tmp_dir):
+    facts = spark.range(3000).select(
+        "id", F.lit(1).cast("long").alias("node_id"), F.when(F.col("id") > 5, F.col("id") % 1500).alias("run_id"),
+        F.lit(80).alias("port"), (F.col("id") % 2 == 0).alias("is_open"))
+    archive.store_facts_by_run(facts, f"{tmp_dir}/by_run")
+    assert len(glob.glob(f"{tmp_dir}/by_run/run_id=*")) == 1501
+    assert not glob.glob(f"{tmp_dir}/by_run/run_id=*/.*.crc")  # Hadoop's local writer leaves these
+    assert rows(archive.read_facts_by_run(spark, f"{tmp_dir}/by_run")) == rows(facts)
+    archive.compact_facts(spark, f"{tmp_dir}/by_run", f"{tmp_dir}/compact")
+    assert rows(archive.read_facts_by_run(spark, f"{tmp_dir}/compact")) == rows(facts)
+    archive.store_facts_by_run(facts.where("run_id < 9"), f"{tmp_dir}/by_run")  # into a folder that exists
+    assert archive.read_facts_by_run(spark, f"{tmp_dir}/by_run").where("run_id < 9").count() == facts.where("run_id < 9").count()
+
+
 def test_compaction_keeps_rows(spark, tmp_dir):
     facts = spark.createDataFrame([(i, 1, i % 97, 80, i % 2 == 0) for i in range(2000)], FACTS)
     archive.store_facts_by_run(facts, f"{tmp_dir}/by_run")
