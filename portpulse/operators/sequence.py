@@ -54,6 +54,24 @@ def _combine(kind: str, within: Column, carry: Column) -> Column:
     return F.least(within, carry)
 
 
+def _gathered(rows: DataFrame, order: str, gather: Column, whole: bool) -> tuple[DataFrame, DataFrame]:
+    """One row per (series, order) value with an aggregate, and the first and last of these in each bucket.
+
+    The latter come from the same exchange without sorting it again; unless
+    ``whole``, they have no aggregate and need no exchange of rows.
+    """
+    ends = rows.groupBy(_SERIES, _BUCKET).agg(F.min(order).alias("_low"), F.max(order).alias("_high"))
+    dealt = rows.repartition(_SERIES, _BUCKET)
+    if whole:
+        # An outer join puts no filter below the exchange, so that both uses share it.
+        at_end = F.coalesce((F.col(order) == F.col("_low")) | (F.col(order) == F.col("_high")), F.lit(False))
+        edges = (dealt.join(ends.hint("shuffle_hash"), [_SERIES, _BUCKET], "left").where(at_end)
+                 .groupBy(_SERIES, _BUCKET, order).agg(gather))
+    else:
+        edges = ends.select(_SERIES, _BUCKET, F.explode(F.array("_low", "_high")).alias(order))
+    return dealt.groupBy(_SERIES, _BUCKET, order).agg(gather), edges
+
+
 def scan_series(df: DataFrame, keys: Sequence[str], order: str, *,
                 lead: Sequence[str] = (), lag: Sequence[str] = (),
                 running: Sequence[tuple[str, str, str, bool]] = (),
@@ -76,7 +94,8 @@ def scan_series(df: DataFrame, keys: Sequence[str], order: str, *,
     Plan: one exchange on (keys, bucket) feeds a sorted window.  A grouped
     aggregate (combined map-side) gives one summary row per non-empty
     bucket: its first and last values and totals; a window over the summary
-    carries values across bucket edges and is joined back.
+    carries values across bucket edges and is joined back.  With ``gather``,
+    the summary is made from the rows at the edges alone.
     """
     keys = list(keys)
     nexts = list(dict.fromkeys([order, *lead])) if lead else []
@@ -85,10 +104,10 @@ def scan_series(df: DataFrame, keys: Sequence[str], order: str, *,
     # joins null keys too and the join needs no exchange of its own.
     x = (df.withColumn(_BUCKET, bucket if bucket is not None else time_bucket(order))
          .withColumn(_SERIES, F.struct(*keys) if keys else F.lit(0)))
-    columns = df.columns
+    columns, edges = [F.col(c) for c in df.columns], None
     if gather is not None:
-        x = x.repartition(_SERIES, _BUCKET).groupBy(_SERIES, _BUCKET, *keys, order).agg(gather)
-        columns = [c for c in x.columns if c not in (_SERIES, _BUCKET)]
+        x, edges = _gathered(x.drop(*keys), order, gather, whole={*nexts, *prevs} > {order})
+        columns = [F.col(_SERIES)[k].alias(k) for k in keys] + [F.col(c) for c in x.columns if c not in (_SERIES, _BUCKET)]
     w = Window.partitionBy(_SERIES, _BUCKET).orderBy(order)
     within = [F.lead(order).over(w).alias("_in_next"), F.lag(order).over(w).alias("_in_prev")]
     within += [F.lead(c).over(w).alias(f"_in_next_{c}") for c in nexts if c != order]
@@ -106,7 +125,7 @@ def scan_series(df: DataFrame, keys: Sequence[str], order: str, *,
     edge_aggs = [F.min_by(F.col(c), F.col(order)).alias(f"_f_{c}") for c in nexts]
     edge_aggs += [F.max_by(F.col(c), F.col(order)).alias(f"_l_{c}") for c in prevs]
     edge_aggs += [_RUNNING[kind](col).alias(f"_tot_{name}") for name, kind, col, _ in running]
-    summary = x.groupBy(_SERIES, _BUCKET).agg(*edge_aggs)
+    summary = (x if edges is None or running else edges).groupBy(_SERIES, _BUCKET).agg(*edge_aggs)
     ws = Window.partitionBy(_SERIES).orderBy(_BUCKET)
     carried = []
     if nexts:
@@ -119,7 +138,7 @@ def scan_series(df: DataFrame, keys: Sequence[str], order: str, *,
     summary = summary.select(_SERIES, _BUCKET, *carried)
     x = x.join(summary, [_SERIES, _BUCKET], "left")
 
-    out = [F.col(c) for c in columns]
+    out = columns
     for c in nexts:
         inner = F.col("_in_next") if c == order else F.col(f"_in_next_{c}")
         out.append(F.when(F.col("_in_next").isNull(), F.col("_nb")[c]).otherwise(inner)

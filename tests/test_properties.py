@@ -77,3 +77,16 @@ def test_scan_series_equals_a_sorted_walk(spark, generated):
                               prv[1] if prv else None, prv[2] if prv else None, total, best)
             best = v if best is None else max(best, v)
     assert got == want
+
+
+def test_rows_at_bucket_edges_are_found_without_dealing_the_log_twice(spark, capsys):
+    # Made-up observations: days with one instant, with several and with none, and ties at the edges.
+    times = [datetime(2024, 1, d, h) for d, h in ((1, 0), (1, 0), (1, 23), (2, 5), (2, 5), (5, 0), (5, 9), (5, 9), (6, 1))]
+    log = spark.createDataFrame([(i, "h", None, 80, i % 2 == 0, t) for i, t in enumerate(times)], LOG)
+    found = iv.next_observation_time(log)
+    found.explain()
+    assert capsys.readouterr().out.count("REPARTITION_BY_COL") == 1
+    later = {i: min((u for u in times if u > t), default=None) for i, t in enumerate(times)}
+    assert {r.id: r.next_at for r in found.collect()} == {i: t for i, t in later.items() if t}
+    pairs = {(i, j) for i, t in later.items() for j, u in enumerate(times) if t == u}
+    assert {(r.start_id, r.end_id) for r in iv.pair_successors(log).collect()} == pairs
