@@ -46,6 +46,16 @@ def number_bucket(x, width: int) -> Column:
     return F.floor(x / F.lit(width)).cast("long")
 
 
+def dealt(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows that agree in ``columns`` in one task, over all shuffle partitions of the session.
+
+    For groups of few rows.  Combining such rows before the exchange saves little
+    and holds whole input splits in memory.  Adaptive execution keeps the given
+    number of partitions; merged ones would need more memory in a task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def _combine(kind: str, within: Column, carry: Column) -> Column:
     if kind == "sum":
         return F.coalesce(within, F.lit(0)) + F.coalesce(carry, F.lit(0))
@@ -61,15 +71,15 @@ def _gathered(rows: DataFrame, order: str, gather: Column, whole: bool) -> tuple
     ``whole``, they have no aggregate and need no exchange of rows.
     """
     ends = rows.groupBy(_SERIES, _BUCKET).agg(F.min(order).alias("_low"), F.max(order).alias("_high"))
-    dealt = rows.repartition(_SERIES, _BUCKET)
+    rows = dealt(rows, _SERIES, _BUCKET)
     if whole:
         # An outer join puts no filter below the exchange, so that both uses share it.
         at_end = F.coalesce((F.col(order) == F.col("_low")) | (F.col(order) == F.col("_high")), F.lit(False))
-        edges = (dealt.join(ends.hint("shuffle_hash"), [_SERIES, _BUCKET], "left").where(at_end)
+        edges = (rows.join(ends.hint("shuffle_hash"), [_SERIES, _BUCKET], "left").where(at_end)
                  .groupBy(_SERIES, _BUCKET, order).agg(gather))
     else:
         edges = ends.select(_SERIES, _BUCKET, F.explode(F.array("_low", "_high")).alias(order))
-    return dealt.groupBy(_SERIES, _BUCKET, order).agg(gather), edges
+    return rows.groupBy(_SERIES, _BUCKET, order).agg(gather), edges
 
 
 def scan_series(df: DataFrame, keys: Sequence[str], order: str, *,

@@ -85,7 +85,7 @@ def test_rows_at_bucket_edges_are_found_without_dealing_the_log_twice(spark, cap
     log = spark.createDataFrame([(i, "h", None, 80, i % 2 == 0, t) for i, t in enumerate(times)], LOG)
     found = iv.next_observation_time(log)
     found.explain()
-    assert capsys.readouterr().out.count("REPARTITION_BY_COL") == 1
+    assert capsys.readouterr().out.count("REPARTITION_BY_NUM") == 1
     later = {i: min((u for u in times if u > t), default=None) for i, t in enumerate(times)}
     assert {r.id: r.next_at for r in found.collect()} == {i: t for i, t in later.items() if t}
     pairs = {(i, j) for i, t in later.items() for j, u in enumerate(times) if t == u}
