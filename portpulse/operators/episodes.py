@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from portpulse.functions.time import duration_exact, micros_between
 from portpulse.operators.intervals import SERIES, TIME, instants, linked_instants
-from portpulse.operators.sequence import scan_series
+from portpulse.operators.sequence import dealt, scan_series
 
 
 def outage_episodes(log: DataFrame, keys: Sequence[str] = SERIES, time: str = TIME) -> DataFrame:
@@ -101,7 +101,7 @@ def newly_opened_ports(log: DataFrame, keys: Sequence[str] = SERIES, time: str =
 def host_freeze_instants(log: DataFrame, min_ports: int = 2, time: str = TIME) -> DataFrame:
     """(host, time) groups covering at least ``min_ports`` distinct ports
     with every row closed: a whole device not answering."""
-    g = log.groupBy("host", time).agg(
+    g = dealt(log.select("host", time, "port", "is_open"), "host", time).groupBy("host", time).agg(
         F.count_distinct("port").alias("ports"), F.count_if("is_open").alias("_open"))
     return (g.where((F.col("ports") >= min_ports) & (F.col("_open") == 0))
             .select("host", time, F.col("ports").cast("int").alias("ports")))

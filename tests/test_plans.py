@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from portpulse.operators import episodes as ep
 from portpulse.plans import log_jobs
 
@@ -44,3 +46,17 @@ def test_series_join_needs_no_exchange_of_its_own(spark, small):
     joined = plan[:plan.index("SortMergeJoin")].count("Exchange hashpartitioning")
     left = plan[plan.index("SortMergeJoin"):].splitlines()[1:4]
     assert joined == 1 and not any("Exchange" in line for line in left)
+
+
+def test_ordered_work_keeps_all_shuffle_partitions(spark):
+    """Merged partitions would make the memory of a task grow with the log."""
+    from portpulse.operators.intervals import next_observation_time
+
+    log = spark.range(4000).selectExpr(
+        "id", "concat('host ', id % 40) AS host", "'' AS label", "80 AS port", "id % 3 > 0 AS is_open",
+        "timestamp_ntz '2025-01-01' + make_interval(0, 0, 0, 0, 0, id) AS observed_at")
+    frozen = log.withColumn("port", F.lit(80)).union(
+        log.selectExpr("id", "host", "label", "443", "is_open", "observed_at"))
+    for result in (next_observation_time(log), ep.host_freeze_instants(frozen)):
+        tasks = result.select(F.spark_partition_id().alias("task")).distinct().count()
+        assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
