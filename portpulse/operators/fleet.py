@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from portpulse.functions.time import wall_micros
 from portpulse.operators.intervals import SERIES, TIME, instants
-from portpulse.operators.sequence import number_bucket, scan_series
+from portpulse.operators.sequence import dealt, number_bucket, scan_series
 
 HOUR_US = 3_600_000_000
 STATES = ("up", "down", "silent")
@@ -40,7 +40,8 @@ def fleet_status(log: DataFrame, silent_after_s: int = 86400) -> DataFrame:
     """
     at = wall_micros(TIME)
     # The last instant before an hour decides for that hour and is all that matters.
-    decisive = (instants(log).groupBy(*SERIES, _hour_after(at).alias("hour"))
+    rows = dealt(log.select(*SERIES, TIME, "is_open", _hour_after(at).alias("hour")), *SERIES, "hour")
+    decisive = (instants(rows, (*SERIES, "hour")).groupBy(*SERIES, "hour")
                 .agg(F.max(at).alias("at"), F.max_by(F.col("n_open") > 0, TIME).alias("up")))
     held = scan_series(decisive, SERIES, "hour", lead=["hour"], bucket=number_bucket("hour", 24 * 7))
     end, silent = F.col("next_hour"), _hour(F.col("at") + silent_after_s * 1_000_000) + 1
