@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from portpulse.functions.states import transition_type
 from portpulse.functions.time import duration, wall_micros
-from portpulse.operators.sequence import scan_series, time_bucket
+from portpulse.operators.sequence import dealt, scan_series, time_bucket
 
 SERIES = ("host", "port")
 TIME = "observed_at"
@@ -144,44 +144,42 @@ def interval_totals(log: DataFrame, duration_mode: str = "exact", keys: Sequence
                     time: str = TIME, label: str = "label", weight: str | None = None) -> DataFrame:
     """Seconds per (series, label, interval_type), without building pairs.
 
-    Rows are grouped per (series, instant, label, state); each group meets
-    every row of the next instant, so it contributes count x (open or closed
-    rows there) intervals of one shared duration.  Per-interval truncation
+    Each row meets every row of the next instant, so it contributes as many
+    intervals of one shared duration as there are open or closed rows.  Per-interval truncation
     (julian mode) is preserved because all those intervals share one
     duration.  A null label is a group of its own; types that never occur get
     no row.  ``weight`` names a column holding how many identical rows each
     input row stands for (pre-counted input); by default every row is one.
 
-    Plan: one aggregation (combined map-side), then one exchange on
-    (series, hour bucket).  Inside it, windows give every group its
-    instant's open/closed counts and the nearest later instant of the bucket
-    (a growing range frame over descending time, linear per bucket).  The
-    last instant of a bucket takes the first instant of the series' next
+    Plan: one exchange on (series, day).  Inside it, windows give every row its instant's open/closed counts and
+    the nearest later instant of the bucket (a growing range frame over
+    descending time, linear per bucket).  The last instant of a bucket takes the first instant of the series' next
     non-empty bucket from a per-bucket summary.
     """
     keys = list(keys)
     series, bucket, neg_us = "_series", "_bucket", "_neg_us"
-    count = F.sum(weight) if weight else F.count(F.lit(1))
-    groups = (log.groupBy(*keys, time, label, "is_open").agg(count.cast("long").alias("n"))
-              .withColumn(series, F.struct(*keys)).withColumn(bucket, time_bucket(time))
-              .withColumn(neg_us, -wall_micros(time)))
-    # Every window below shares the (series, bucket) partitioning, so the
-    # groups are exchanged once.  Descending time puts later instants first.
-    in_bucket = Window.partitionBy(series, bucket)
-    desc = in_bucket.orderBy(neg_us)
+    n = F.col(weight) if weight else F.lit(1)
+    raw = log.select(F.struct(*keys).alias(series), time_bucket(time).alias(bucket), time, label, "is_open",
+                     n.cast("long").alias("n"), (-wall_micros(time)).alias(neg_us))
+    rows = dealt(raw, series, bucket)
+    # Every window below shares the (series, bucket) partitioning, so the rows
+    # are exchanged once.  Descending time puts later instants first.
+    desc = Window.partitionBy(series, bucket).orderBy(neg_us)
     at_instant = desc.rangeBetween(Window.currentRow, Window.currentRow)
-    open_n = F.sum(F.when(F.col("is_open"), F.col("n")).otherwise(F.lit(0))).over(at_instant)
-    closed_n = F.sum(F.when(F.col("is_open"), F.lit(0)).otherwise(F.col("n"))).over(at_instant)
-    groups = groups.select("*", open_n.alias("_o"), closed_n.alias("_c"),
-                           F.max(neg_us).over(in_bucket).alias("_first_neg"))
+    open_n = F.sum(F.when(F.col("is_open"), F.col("n")).otherwise(F.lit(0)))
+    closed_n = F.sum(F.when(F.col("is_open"), F.lit(0)).otherwise(F.col("n")))
+    groups = rows.select("*", open_n.over(at_instant).alias("_o"), closed_n.over(at_instant).alias("_c"))
     here = F.struct(F.col(time).alias("t"), F.col("_o").alias("o"), F.col("_c").alias("c"))
     later = desc.rangeBetween(Window.unboundedPreceding, -1)
     groups = groups.withColumn("_next_in", F.last(here).over(later))
     # One row per non-empty (series, bucket): its first instant, then the
-    # first instant of the series' next non-empty bucket.
-    firsts = (groups.where(F.col(neg_us) == F.col("_first_neg"))
-              .groupBy(series, bucket)
-              .agg(F.first(time).alias("_ft"), F.first("_o").alias("_fo"), F.first("_c").alias("_fc")))
+    # first instant of the series' next non-empty bucket.  Its rows come from the
+    # same exchange, which needs an outer join and the same columns.
+    first = raw.groupBy(series, bucket).agg(F.max(neg_us).alias("_first"))
+    firsts = (rows.join(first.hint("shuffle_hash"), [series, bucket], "left")
+              .where(F.coalesce(F.col(neg_us) == F.col("_first"), F.lit(False)))
+              .groupBy(series, bucket, label).agg(F.min(time).alias("_ft"), open_n.alias("_o"), closed_n.alias("_c"))
+              .groupBy(series, bucket).agg(F.min("_ft").alias("_ft"), F.sum("_o").alias("_fo"), F.sum("_c").alias("_fc")))
     nb = Window.partitionBy(series).orderBy(bucket)
     summary = firsts.select(
         series, bucket,
@@ -190,7 +188,7 @@ def interval_totals(log: DataFrame, duration_mode: str = "exact", keys: Sequence
     # A struct of keys is never null, so plain equality keeps the windows' partitioning.
     joined = groups.join(summary, [series, bucket], "left")
     nxt = F.coalesce(F.col("_next_in"), F.col("_next_bucket"))
-    joined = (joined.select(*keys, label, "is_open", "n", time, nxt.alias("_next"))
+    joined = (joined.select(*[F.col(series)[k].alias(k) for k in keys], label, "is_open", "n", time, nxt.alias("_next"))
               .where(F.col("_next").isNotNull()))
     parts = F.array(
         F.struct(transition_type(F.col("is_open"), F.lit(True)).alias("interval_type"),
