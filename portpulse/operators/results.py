@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from portpulse.functions.states import codes_where, is_open_from_code, status_from_code, valid_port
 from portpulse.functions.time import micros_between, run_timestamp, run_timestamp_text
+from portpulse.operators.sequence import dealt
 from portpulse.session import checkpoint_root
 
 RUN = ("set_id", "run_at")
@@ -20,7 +21,7 @@ RUN = ("set_id", "run_at")
 
 def dedupe_results(results: DataFrame) -> DataFrame:
     """One row per distinct seq (copies of a delivery collapse to one)."""
-    return results.dropDuplicates(["seq"])
+    return dealt(results, "seq").dropDuplicates(["seq"])
 
 
 def classify_results(results: DataFrame) -> DataFrame:
